@@ -1,0 +1,101 @@
+"""Feature-hashing bucket of a term as a Spark SQL expression.
+
+Spark ML's ``HashingTF`` buckets a term by the 32-bit MurmurHash3 (x86,
+seed 42) of its UTF-8 bytes, read as a signed int, with a non-negative
+remainder. SQL's ``hash()`` treats the trailing bytes differently, so it
+cannot be used. This module spells out the same hash with 64-bit integer
+arithmetic masked to 32 bits, so long-form feature tables (one row per
+term or bucket) agree with the vectors ``HashingTF`` builds, and the work
+stays in the JVM.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tonality.functions.columns import as_col
+
+# MurmurHash3 x86_32 constants and the seed HashingTF uses.
+C1 = 0xCC9E2D51
+C2 = 0x1B873593
+SEED = 42
+MASK32 = 0xFFFFFFFF
+
+
+def _let(value: Column, body) -> Column:
+    """Evaluate ``value`` once and pass it to ``body`` as a lambda variable.
+
+    Without this, every step that uses its input twice would double the
+    expression tree, and the hash would grow exponentially in size.
+    """
+    return F.transform(F.array(value), body)[0]
+
+
+def _mul32(a: Column, b: int) -> Column:
+    """(a * b) mod 2^32 for a in [0, 2^32), without 64-bit overflow."""
+    return _let(a, lambda v: (v.bitwiseAND(F.lit(0xFFFF)) * F.lit(b)
+                              + F.shiftleft((F.shiftright(v, 16) * F.lit(b)).bitwiseAND(F.lit(0xFFFF)), 16))
+                .bitwiseAND(F.lit(MASK32)))
+
+
+def _rotl32(x: Column, r: int) -> Column:
+    return _let(x, lambda v: F.shiftleft(v, r).bitwiseOR(F.shiftright(v, 32 - r)).bitwiseAND(F.lit(MASK32)))
+
+
+def _xorshift(x: Column, r: int) -> Column:
+    return _let(x, lambda v: v.bitwiseXOR(F.shiftright(v, r)))
+
+
+def _mix_k1(k: Column) -> Column:
+    return _mul32(_rotl32(_mul32(k, C1), 15), C2)
+
+
+def _mix_h1(h: Column, k: Column) -> Column:
+    h = _rotl32(h.bitwiseXOR(k), 13)
+    return (h * F.lit(5) + F.lit(0xE6546B64)).bitwiseAND(F.lit(MASK32))
+
+
+def _fmix(h: Column, length: Column) -> Column:
+    h = _xorshift(h.bitwiseXOR(length), 16)
+    h = _xorshift(_mul32(h, 0x85EBCA6B), 13)
+    return _xorshift(_mul32(h, 0xC2B2AE35), 16)
+
+
+def _le_word(hex_col: Column, byte_offset: Column, n_bytes: int) -> Column:
+    """Little-endian unsigned value of ``n_bytes`` bytes of a hex string from ``byte_offset``."""
+    parts = [F.substring(hex_col, byte_offset * 2 + F.lit(2 * j + 1), 2) for j in reversed(range(n_bytes))]
+    return F.conv(F.concat(*parts), 16, 10).cast("bigint")
+
+
+def murmur3_bytes(hex_col: Column, n_bytes: Column) -> Column:
+    """Unsigned 32-bit MurmurHash3 (seed 42) of the bytes spelled by an upper-case hex string."""
+    n_blocks = F.floor(n_bytes / 4).cast("int")
+    blocks = F.when(n_blocks > 0, F.sequence(F.lit(0), n_blocks - 1)).otherwise(F.array().cast("array<int>"))
+    h = F.aggregate(blocks, F.lit(SEED).cast("bigint"),
+                    lambda acc, i: _mix_h1(acc, _mix_k1(_le_word(hex_col, i * 4, 4))))
+    tail_len = n_bytes % 4
+    tail_start = n_blocks * 4
+    tail = (F.when(tail_len == 3, _le_word(hex_col, tail_start, 3))
+            .when(tail_len == 2, _le_word(hex_col, tail_start, 2))
+            .when(tail_len == 1, _le_word(hex_col, tail_start, 1))
+            .otherwise(F.lit(0).cast("bigint")))
+    h = h.bitwiseXOR(_mix_k1(tail))
+    return _fmix(h, n_bytes.cast("bigint"))
+
+
+def bucket_of(term, num_features: int = 50_000) -> Column:
+    """``HashingTF`` bucket of a string expression; usable inside array lambdas."""
+    t = as_col(term)
+
+    def from_hex(hx: Column) -> Column:
+        h = murmur3_bytes(hx, (F.length(hx) / 2).cast("int"))
+        signed = _let(h, lambda v: F.when(v >= F.lit(1 << 31), v - F.lit(1 << 32)).otherwise(v))
+        return F.pmod(signed, F.lit(num_features)).cast("int")
+
+    return F.when(t.isNull(), F.lit(None).cast("int")).otherwise(_let(F.hex(F.encode(t, "UTF-8")), from_hex))
+
+
+def with_term_bucket(df: DataFrame, term: str, out: str = "bucket", num_features: int = 50_000) -> DataFrame:
+    """Add the ``HashingTF`` bucket of a string column (a null term gives null)."""
+    return df.withColumn(out, bucket_of(term, num_features))
