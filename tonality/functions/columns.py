@@ -33,3 +33,12 @@ def all_present(*cols) -> Column:
     for c in cols:
         cond = cond & as_col(c).isNotNull()
     return cond
+
+
+def let(value: Column, body) -> Column:
+    """Evaluate ``value`` once per row and pass it to ``body`` as a lambda variable.
+
+    Use it when an expression needs one value several times and that value
+    is costly or non-deterministic (a random draw must not be drawn twice).
+    """
+    return F.transform(F.array(value), body)[0]

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tonality.functions.columns import as_col
+from tonality.functions.columns import as_col, let
 
 # MurmurHash3 x86_32 constants and the seed HashingTF uses.
 C1 = 0xCC9E2D51
@@ -24,12 +24,9 @@ MASK32 = 0xFFFFFFFF
 
 
 def _let(value: Column, body) -> Column:
-    """Evaluate ``value`` once and pass it to ``body`` as a lambda variable.
-
-    Without this, every step that uses its input twice would double the
-    expression tree, and the hash would grow exponentially in size.
-    """
-    return F.transform(F.array(value), body)[0]
+    """Bind a value once; without this, every step that uses its input twice
+    would double the expression tree, and the hash would grow exponentially."""
+    return let(value, body)
 
 
 def _mul32(a: Column, b: int) -> Column:

@@ -75,8 +75,8 @@ def tfidf(tf: DataFrame, idf: DataFrame, num_features: int = NUM_FEATURES) -> Da
 def feature_pipeline(text: str = "text", num_features: int = NUM_FEATURES) -> Pipeline:
     """Tokenizer, HashingTF and IDF, the vector form of the long-form tables."""
     return Pipeline(stages=[
-        Tokenizer(inputCol=text, outputCol="terms"),
-        HashingTF(inputCol="terms", outputCol="raw_features", numFeatures=num_features),
+        Tokenizer(inputCol=text, outputCol="tokens"),
+        HashingTF(inputCol="tokens", outputCol="raw_features", numFeatures=num_features),
         IDF(inputCol="raw_features", outputCol="features"),
     ])
 

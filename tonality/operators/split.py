@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tonality.functions.columns import as_col
+from tonality.functions.columns import as_col, let
 
 SPLITS = ("train", "validation", "test")
 DEFAULT_WEIGHTS = (0.6, 0.2, 0.2)
@@ -58,11 +58,14 @@ def random_split(seed: int = 42, weights: Sequence[float] = DEFAULT_WEIGHTS,
     Apply it next to the scan: the draw depends on the partition and the row
     order within it, which a file scan reproduces after a task is retried.
     """
-    u = F.rand(seed)
-    expr = None
-    for cut, name in zip(_cut_points(weights), names):
-        expr = F.when(u < cut, F.lit(name)) if expr is None else expr.when(u < cut, F.lit(name))
-    return expr.otherwise(F.lit(names[-1]))
+    def pick(u: Column) -> Column:
+        expr = None
+        for cut, name in zip(_cut_points(weights), names):
+            expr = F.when(u < cut, F.lit(name)) if expr is None else expr.when(u < cut, F.lit(name))
+        return expr.otherwise(F.lit(names[-1]))
+
+    # One draw per row, shared by every branch of the choice.
+    return let(F.rand(seed), pick)
 
 
 def split_names(spark: SparkSession, names: Sequence[str] = SPLITS) -> DataFrame:
