@@ -7,14 +7,22 @@ count, and after warm-up a token costs one dictionary lookup.
 
 from __future__ import annotations
 
+import sys
+
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
 from tonality.functions.columns import as_col
+from tonality.functions import porter
 from tonality.functions.porter import stem
 
+# Ship the stemmer with the UDF itself, so Python workers need no installed copy.
+cloudpickle.register_pickle_by_value(porter)
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Bound on the per-worker memo; a vocabulary past this is stemmed without memo.
 _MEMO_LIMIT = 2_000_000
 _memo: dict[str, str] = {}

@@ -46,3 +46,16 @@ def run_folder(spark: SparkSession, name: str) -> str:
     Every run writes to its own folder, so no run ever deletes another's output.
     """
     return os.path.join(checkpoint_root(spark), "tonality-runs", f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin rows over the cluster when the input has fewer partitions than cores.
+
+    Heavy per-row work (stemming, model fitting) on a file read as one or two
+    splits would otherwise run in one or two tasks. Large inputs already have
+    more partitions than cores and are left as they are, with no shuffle.
+    """
+    want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= want:
+        return df
+    return df.repartition(want)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tonality.functions import text as T
 from tonality.functions.columns import NEGATIVE, POSITIVE, as_col, class_name
+from tonality.operators.lineage import spread
 from tonality.operators.ordered import rank_within
 
 CLASSES = (POSITIVE, NEGATIVE)
@@ -41,9 +42,10 @@ def review_words(df: DataFrame, stop_words: Sequence[str], keep: Sequence[str] =
     With ``position`` the 0-based place of the word in the review's word list is kept.
     """
     cols = {"title": title, "body": body}
+    df = spread(df.select(*[as_col(k) for k in keep], *[as_col(cols[f]).alias(cols[f]) for f in fields]))
     arrays = [T.split_words(T.kept_tokens(cols[f], stop_words)) for f in fields]
     words = F.concat(*arrays) if len(arrays) > 1 else arrays[0]
-    sel = [as_col(k) for k in keep]
+    sel = [F.col(k) if isinstance(k, str) else k for k in keep]
     if position:
         return df.select(*sel, F.posexplode(words).alias(position, "word"))
     return df.select(*sel, F.explode(words).alias("word"))

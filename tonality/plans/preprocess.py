@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tonality.functions.columns import POSITIVE_CODE, class_name
 from tonality.operators import stemming as S
+from tonality.operators.lineage import spread
 from tonality.operators import words as W
 from tonality.sources import tables
 
@@ -14,7 +15,7 @@ from tonality.sources import tables
 def stem_review_tokens(spark: SparkSession, root: str) -> DataFrame:
     """Every review's kept title and body tokens replaced by their Porter stems."""
     stops = tables.stop_words(spark, root)
-    r = tables.reviews(spark, root).select("review_id", "title", "body")
+    r = spread(tables.reviews(spark, root).select("review_id", "title", "body"))
     return S.with_stems(r, stops).select("review_id", "title_stems", "body_stems")
 
 
@@ -24,7 +25,7 @@ def model_table(reviews: DataFrame, stop_words) -> DataFrame:
     text is the title stems joined by spaces, one space, then the body stems
     joined likewise. label is 1 for the positive code and 0 otherwise.
     """
-    r = tables.drop_incomplete(reviews).select("review_id", "sentiment", "title", "body")
+    r = spread(tables.drop_incomplete(reviews).select("review_id", "sentiment", "title", "body"))
     stemmed = S.with_stems(r, stop_words)
     return stemmed.select(
         "review_id",
