@@ -59,3 +59,17 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     if df.rdd.getNumPartitions() >= want:
         return df
     return df.repartition(want)
+
+
+def pack(df: DataFrame, rows_per_partition: int) -> DataFrame:
+    """As few partitions as the row count needs, never more than the input has.
+
+    Iterative learners run one small job per iteration; on small inputs,
+    many near-empty tasks per iteration cost more than the work itself.
+    """
+    n = df.count()
+    want = max(1, -(-n // rows_per_partition))
+    have = df.rdd.getNumPartitions()
+    if want >= have:
+        return df
+    return df.coalesce(want) if want > 1 else df.repartition(1)
