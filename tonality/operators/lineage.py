@@ -55,6 +55,8 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     splits would otherwise run in one or two tasks. Large inputs already have
     more partitions than cores and are left as they are, with no shuffle.
     """
+    if df.isStreaming:
+        return df
     want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= want:
         return df
@@ -73,3 +75,10 @@ def pack(df: DataFrame, rows_per_partition: int) -> DataFrame:
     if want >= have:
         return df
     return df.coalesce(want) if want > 1 else df.repartition(1)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists, on whatever file system the cluster uses."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
