@@ -169,3 +169,13 @@ def approx_vocabulary_size_by_sentiment(spark: SparkSession, root: str) -> DataF
 def approx_top_words_by_sentiment(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """Top words per class from a bounded frequent-items sketch."""
     return W.approx_top_words(_class_words(spark, root), k=k)
+
+
+def balanced_review_sample(spark: SparkSession, root: str, fraction: float = 0.1, seed: int = 42) -> DataFrame:
+    """A ten-percent sample of complete reviews, half positive and half negative.
+
+    Each class gives floor(fraction / 2 * M) rows drawn at random without
+    replacement, M being the complete reviews of either class.
+    """
+    from tonality.operators.sampling import balanced_sample
+    return balanced_sample(_complete(spark, root), "sentiment", [NEGATIVE_CODE, POSITIVE_CODE], fraction, seed)

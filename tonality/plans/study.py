@@ -194,12 +194,12 @@ class Tuned:
 _saved: dict[tuple[str, str], Tuned] = {}
 
 
-def tuned_model(spark: SparkSession, root: str, refresh: bool = False) -> Tuned:
+def tuned_model(spark: SparkSession, root: str, splits_path: str | None = None, refresh: bool = False) -> Tuned:
     """Search, refit the best setting on train only and save it; later calls load the saved model."""
-    key = (spark.sparkContext.applicationId, os.path.abspath(root))
+    key = (spark.sparkContext.applicationId, os.path.abspath(root), splits_path or "")
     if key in _saved and not refresh:
         return _saved[key]
-    path = store_splits(spark, root)
+    path = splits_path or store_splits(spark, root)
     out = run_folder(spark, "tuned-svm")
     trials = search_svm(spark, root, splits_path=path, out=os.path.join(out, "search"))
     best = trials.where("is_best").collect()[0].asDict()
@@ -275,3 +275,34 @@ def score_pending_reviews(spark: SparkSession, root: str) -> DataFrame:
     out = os.path.join(tuned.folder, f"predictions-{os.urandom(4).hex()}")
     stored.write_table(preds, out)
     return spark.read.parquet(out)
+
+
+def full_study(spark: SparkSession, root: str, exports: str) -> DataFrame:
+    """The whole study in one submission, every stage stored under one run folder.
+
+    Ingests the CSV exports, stores the class distribution and top words,
+    preprocesses and stores the splits, compares the four models, tunes the
+    SVM, reports it on validation and test and scores the pending reviews.
+    Returns one row per reported model and split.
+    """
+    from tonality.plans import exploration, ingest
+    out = run_folder(spark, "study")
+    ingested = ingest.ingest_exports(spark, exports, os.path.join(out, "ingested_reviews"))
+    stored.write_report(exploration.sentiment_distribution(spark, root), os.path.join(out, "class_distribution"))
+    stored.write_report(exploration.top_words_by_sentiment(spark, root), os.path.join(out, "top_words"))
+    path = store_splits(spark, root, os.path.join(out, "splits"))
+    comparison = compare_models(spark, root, splits_path=path, out=os.path.join(out, "comparison"))
+    tuned = tuned_model(spark, root, splits_path=path)
+    valid = _report(spark, tuned, "validation", "validation-report")
+    test = _report(spark, tuned, "test", "test-report")
+    preds = score_reviews(spark, tuned, tables.pending_reviews(spark, root), tables.stop_words(spark, root))
+    stored.write_table(preds, os.path.join(out, "pending_predictions"))
+    cols = ["auc_pr", "auc_roc", "weighted_f1", "accuracy"]
+    rows = (comparison.metrics.select(F.lit("model_comparison").alias("stage"), "model",
+                                      F.lit("validation").alias("split"), *cols)
+            .unionByName(valid.select(F.lit("tuned_svm").alias("stage"), F.lit("svm").alias("model"),
+                                      F.lit("validation").alias("split"), *cols))
+            .unionByName(test.select(F.lit("tuned_svm").alias("stage"), F.lit("svm").alias("model"),
+                                     F.lit("test").alias("split"), *cols)))
+    stored.write_table(rows.withColumn("n_ingested", F.lit(ingested.count())), os.path.join(out, "summary"))
+    return spark.read.parquet(os.path.join(out, "summary"))
