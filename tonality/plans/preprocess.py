@@ -19,20 +19,22 @@ def stem_review_tokens(spark: SparkSession, root: str) -> DataFrame:
     return S.with_stems(r, stops).select("review_id", "title_stems", "body_stems")
 
 
-def model_table(reviews: DataFrame, stop_words) -> DataFrame:
+def model_table(reviews: DataFrame, stop_words, carry: tuple[str, ...] = ()) -> DataFrame:
     """Complete reviews as model rows: review_id, text, label, sentiment, class_name.
 
     text is the title stems joined by spaces, one space, then the body stems
     joined likewise. label is 1 for the positive code and 0 otherwise.
+    ``carry`` columns are passed through unchanged.
     """
-    r = spread(tables.drop_incomplete(reviews).select("review_id", "sentiment", "title", "body"))
+    r = spread(tables.drop_incomplete(reviews).select("review_id", "sentiment", "title", "body", *carry))
     stemmed = S.with_stems(r, stop_words)
     return stemmed.select(
         "review_id",
         F.concat_ws(" ", F.array_join("title_stems", " "), F.array_join("body_stems", " ")).alias("text"),
         F.when(F.col("sentiment") == POSITIVE_CODE, 1).otherwise(0).alias("label"),
         "sentiment",
-        class_name("sentiment").alias("class_name"))
+        class_name("sentiment").alias("class_name"),
+        *carry)
 
 
 def build_model_table(spark: SparkSession, root: str) -> DataFrame:

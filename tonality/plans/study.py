@@ -3,7 +3,8 @@
 Stages hand over through stored tables, so each stage can start after a stop:
 
 1. ``store_splits``: preprocess complete reviews into model rows and store
-   them partitioned by split (hash split on review_id, seed 42).
+   them partitioned by split (a seeded random 60/20/20 draw per row, taken
+   next to the scan; the stored table then fixes it for every later stage).
 2. ``compare_models``: reload the splits, fit TF-IDF on train only, train the
    four classifiers on train and report validation metrics, ROC points and
    confusion counts per model.
@@ -30,7 +31,7 @@ from tonality.operators import features as FE
 from tonality.operators import metrics as M
 from tonality.operators import models as MO
 from tonality.operators.lineage import freeze, pack, run_folder, spread
-from tonality.operators.split import hash_split
+from tonality.operators.split import hash_split, random_split
 from tonality.plans.preprocess import model_table
 from tonality.sources import stored, tables
 
@@ -38,11 +39,19 @@ from tonality.sources import stored, tables
 MAX_TRIALS = 10_000
 
 
-def store_splits(spark: SparkSession, root: str, out: str | None = None) -> str:
-    """Preprocess complete reviews and store train, validation and test; returns the folder."""
+def store_splits(spark: SparkSession, root: str, out: str | None = None, method: str = "random",
+                 seed: int = 42) -> str:
+    """Preprocess complete reviews and store train, validation and test; returns the folder.
+
+    ``method="random"`` draws each row's split with a seeded uniform number
+    (copies of a review may land in different splits); ``"hash"`` derives it
+    from review_id, so copies stay together and runs agree row for row.
+    """
     out = out or run_folder(spark, "splits")
-    rows = model_table(tables.reviews(spark, root), tables.stop_words(spark, root))
-    stored.write_splits(rows.withColumn("split", hash_split("review_id")), out)
+    reviews = tables.reviews(spark, root)
+    split = random_split(seed) if method == "random" else hash_split("review_id", seed)
+    rows = model_table(reviews.withColumn("split", split), tables.stop_words(spark, root), carry=("split",))
+    stored.write_splits(rows, out)
     return out
 
 
