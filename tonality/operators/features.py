@@ -1,13 +1,16 @@
 """Hashed TF-IDF features, in long form and as ML vectors.
 
-Long form (one row per review and bucket) is built with SQL expressions,
-using the same bucket function as ``HashingTF``, so the tables line up with
-the vectors Spark ML builds for model training. IDF weights are fitted on
+Long form (one row per review and bucket) is read off the sparse vectors
+``HashingTF`` builds, so the tables line up with the vectors Spark ML uses
+for model training. Term-level tables (which terms share a bucket) use a
+SQL spelling of the same hash on the distinct vocabulary. IDF weights are fitted on
 the training rows only and applied to every split.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import IDF, HashingTF, Tokenizer
 from pyspark.sql import DataFrame, SparkSession
@@ -35,19 +38,40 @@ def distinct_rows(df: DataFrame, key: str = "review_id") -> DataFrame:
     return df.dropDuplicates([key])
 
 
+# The struct form of an ML vector: sparse vectors carry indices and values.
+VECTOR_STRUCT = "struct<v: struct<type: tinyint, size: int, indices: array<int>, values: array<double>>>"
+
+
+def vector_entries(df: DataFrame, vector: str, keep: Sequence[str] = ()) -> DataFrame:
+    """One row per stored entry of a sparse ML vector column: ``keep``, ``index``, ``value``.
+
+    The vector is turned into its struct form inside the JVM (``to_json`` /
+    ``from_json`` of the vector's SQL type), then its index and value arrays
+    are exploded together.
+    """
+    s = F.from_json(F.to_json(F.struct(F.col(vector).alias("v"))), VECTOR_STRUCT)
+    return (df.select(*keep, s.alias("_s"))
+              .select(*keep, F.explode(F.arrays_zip("_s.v.indices", "_s.v.values")).alias("_e"))
+              .select(*keep, F.col("_e.indices").alias("index"), F.col("_e.values").alias("value")))
+
+
 def term_frequencies(rows: DataFrame, key: str = "review_id", terms: str = "terms",
-                     keep: tuple[str, ...] = (), num_features: int = NUM_FEATURES) -> DataFrame:
-    """Long-form hashed term counts: one row per key and bucket with ``tf`` > 0."""
-    exploded = rows.select(key, *keep, F.explode(terms).alias("term"))
-    return (exploded.withColumn("bucket", bucket_of("term", num_features))
-                    .groupBy(key, *keep, "bucket").agg(F.count(F.lit(1)).alias("tf")))
+                     keep: Sequence[str] = (), num_features: int = NUM_FEATURES) -> DataFrame:
+    """Long-form hashed term counts: one row per key and bucket with ``tf`` > 0.
+
+    ``HashingTF`` counts each row's terms per bucket (colliding terms add
+    up); its sparse vector is exploded row by row, so no shuffle is needed.
+    """
+    hashed = HashingTF(inputCol=terms, outputCol="_tf_vector", numFeatures=num_features).transform(rows)
+    return (vector_entries(hashed, "_tf_vector", [key, *keep])
+            .select(key, *keep, F.col("index").alias("bucket"), F.col("value").cast("bigint").alias("tf")))
 
 
-def document_frequencies(train: DataFrame, terms: str = "terms", num_features: int = NUM_FEATURES) -> DataFrame:
+def document_frequencies(train: DataFrame, terms: str = "terms", num_features: int = NUM_FEATURES,
+                         key: str = "review_id") -> DataFrame:
     """Per bucket, the number of training rows holding at least one of its terms."""
-    buckets = F.array_distinct(F.transform(terms, lambda t: bucket_of(t, num_features)))
-    return (train.select(F.explode(buckets).alias("bucket"))
-                 .groupBy("bucket").agg(F.count(F.lit(1)).alias("n_docs")))
+    tf = term_frequencies(train, key=key, terms=terms, num_features=num_features)
+    return tf.groupBy("bucket").agg(F.count(F.lit(1)).alias("n_docs"))
 
 
 def fit_idf(train: DataFrame, terms: str = "terms", num_features: int = NUM_FEATURES) -> DataFrame:

@@ -8,7 +8,7 @@ With smoothing s, classes C and F buckets:
 where n_c counts training rows of class c, w_cj sums bucket j's weight over
 them and w_c sums w_cj over buckets. Since a weight is tf * idf and idf
 depends on the bucket alone, w_cj = idf_j * (summed tf of class c in j): one
-aggregate over the training terms, no per-row vectors. These are the same
+aggregate over the training rows' hashed term counts. These are the same
 parameters Spark ML's ``NaiveBayes`` fits on the TF-IDF vectors.
 """
 
@@ -19,7 +19,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tonality.functions.hashing import bucket_of
 from tonality.operators.features import MAX_BROADCAST_BUCKETS, NUM_FEATURES, term_frequencies
 
 CLASSES = (0, 1)
@@ -32,9 +31,9 @@ def fit(train: DataFrame, idf: DataFrame, label: str = "label", terms: str = "te
     spark = train.sparkSession
     k = len(classes)
     n_rows = train.groupBy(F.col(label).cast("int").alias("label")).agg(F.count(F.lit(1)).alias("n_c"))
-    tf = (train.select(F.col(label).cast("int").alias("label"), F.explode(terms).alias("term"))
-               .withColumn("bucket", bucket_of("term", num_features))
-               .groupBy("label", "bucket").agg(F.count(F.lit(1)).alias("tf_sum")))
+    tf = (term_frequencies(train.withColumn("_label", F.col(label).cast("int")), key="_label", terms=terms,
+                           num_features=num_features)
+          .groupBy(F.col("_label").alias("label"), "bucket").agg(F.sum("tf").alias("tf_sum")))
     idf_small = idf.select("bucket", "idf")
     if num_features <= MAX_BROADCAST_BUCKETS:
         idf_small = F.broadcast(idf_small)
