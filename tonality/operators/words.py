@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tonality.functions import text as T
-from tonality.functions.columns import NEGATIVE, POSITIVE, as_col, class_name
+from tonality.functions.columns import NEGATIVE, NEGATIVE_CODE, POSITIVE, POSITIVE_CODE, as_col, class_name
 from tonality.operators.lineage import spread
 from tonality.operators.ordered import rank_within
 
@@ -99,9 +99,12 @@ def rank_all(counts: DataFrame, by: Sequence[str], n: str = "n", item: str = "wo
     return rank_within(counts, groups=list(by), order=[F.col(n).desc(), F.col(item).asc()], name=rank)
 
 
-def labelled(df: DataFrame) -> DataFrame:
-    """Rows of the two named classes, with their class name."""
-    return with_class(df).where(F.col("class_name").isNotNull())
+def labelled(df: DataFrame, sentiment: str = "sentiment") -> DataFrame:
+    """Rows of the two named classes, with their class name.
+
+    The filter is on the code itself, so it reaches the Parquet scan.
+    """
+    return with_class(df.where(F.col(sentiment).isin(POSITIVE_CODE, NEGATIVE_CODE)), sentiment)
 
 
 def approx_top_words(words: DataFrame, by: Sequence[str] = ("class_name",), k: int = 10,
