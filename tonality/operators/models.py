@@ -57,15 +57,19 @@ def scores(model, df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         F.col("prediction").cast("double").alias("prediction"))
 
 
-def fit_all(estimators: Mapping[str, object], train: DataFrame, parallelism: int = 4) -> dict:
+def fit_all(estimators: Mapping[str, object], train: DataFrame, parallelism: int = 4,
+            inputs: Mapping[str, DataFrame] | None = None) -> dict:
     """Fit several estimators on the same cached training rows, a few at a time.
 
     Each fit is a sequence of distributed jobs; running a few concurrently
     keeps the cluster busy while one fit waits on its driver-side step.
+    ``inputs`` gives an estimator another copy of the rows (for instance
+    packed into fewer partitions for an iterative learner).
     """
     names = list(estimators)
+    inputs = inputs or {}
     with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(names)))) as pool:
-        fitted = list(pool.map(lambda n: estimators[n].fit(train), names))
+        fitted = list(pool.map(lambda n: estimators[n].fit(inputs.get(n, train)), names))
     return dict(zip(names, fitted))
 
 

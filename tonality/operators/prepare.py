@@ -1,0 +1,40 @@
+"""Row-level preparation of review tables: completeness, class names, labels, class filters.
+
+Thin, composable steps for ``DataFrame.transform``; the column expressions
+live in ``tonality.functions.columns``.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tonality.functions.columns import NEGATIVE, NEGATIVE_CODE, POSITIVE, POSITIVE_CODE, all_present
+
+
+def drop_incomplete(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
+    """Rows without a null in ``cols`` (all columns by default); blank strings stay."""
+    return df.where(all_present(*(cols or df.columns)))
+
+
+def name_labels(df: DataFrame, col: str = "sentiment", out: str = "class_name",
+                names: Mapping[int, str] | None = None) -> DataFrame:
+    """Class name of each code; codes without a name (and null) give null."""
+    names = names or {POSITIVE_CODE: POSITIVE, NEGATIVE_CODE: NEGATIVE}
+    expr = None
+    for code, name in names.items():
+        expr = (F.when(F.col(col) == code, F.lit(name)) if expr is None
+                else expr.when(F.col(col) == code, F.lit(name)))
+    return df.withColumn(out, expr)
+
+
+def binary_label(df: DataFrame, col: str = "sentiment", out: str = "label", positive: int = POSITIVE_CODE) -> DataFrame:
+    """1.0 for the positive code, 0.0 for anything else (null included)."""
+    return df.withColumn(out, F.when(F.col(col) == positive, F.lit(1.0)).otherwise(F.lit(0.0)))
+
+
+def filter_class(df: DataFrame, col: str, value) -> DataFrame:
+    """Rows of one class; null classes never match."""
+    return df.where(F.col(col) == value)

@@ -119,10 +119,13 @@ def compare_models(spark: SparkSession, root: str, splits_path: str | None = Non
     path = splits_path or store_splits(spark, root)
     out = out or run_folder(spark, "comparison")
     prep = prepare(spark, path, names=("train", "validation"))
+    # The SVM runs one small job per iteration: give it the rows packed by size.
+    packed = pack(prep.splits["train"], ROWS_PER_FIT_PARTITION).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        fitted = MO.fit_all(MO.default_estimators(), prep.splits["train"])
+        fitted = MO.fit_all(MO.default_estimators(), prep.splits["train"], inputs={"svm": packed})
         scored = freeze(_scored(fitted, prep.splits["validation"], "model"))
     finally:
+        packed.unpersist()
         prep.release()
     metrics = M.summary(scored, by=["model"])
     roc = M.roc_points(scored, by=["model"])
