@@ -79,11 +79,15 @@ def _rate(num, den):
 def roc_points(scored: DataFrame, score: str = "score", label: str = "label",
                by: Sequence[str] = ()) -> DataFrame:
     """ROC curve: the origin (step 0) and one point per distinct score, descending."""
-    cum = cumulative(scored, score, label, by)
+    return roc_from_cumulative(cumulative(scored, score, label, by), by)
+
+
+def roc_from_cumulative(cum: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """ROC points from the per-score table of ``cumulative``."""
     points = cum.select(*by, F.col("step").cast("bigint"), F.col("score").cast("double").alias("threshold"),
                         _rate(F.col("FP").cast("double"), F.col("M")).alias("fpr"),
                         _rate(F.col("TP").cast("double"), F.col("P")).alias("tpr"))
-    totals = class_totals(score_counts(scored, score, label, by), by)
+    totals = cum.groupBy(*by).agg(F.first("P").alias("P"), F.first("M").alias("M"))
     origin = totals.select(*by, F.lit(0).cast("bigint").alias("step"), F.lit(None).cast("double").alias("threshold"),
                            F.when(F.col("M") > 0, F.lit(0.0)).alias("fpr"),
                            F.when(F.col("P") > 0, F.lit(0.0)).alias("tpr"))
@@ -209,9 +213,13 @@ def accuracy(pred: DataFrame, label: str = "label", prediction: str = "predictio
 
 
 def summary(scored: DataFrame, score: str = "score", label: str = "label", prediction: str = "prediction",
-            by: Sequence[str] = ()) -> DataFrame:
-    """AUC-PR, AUC-ROC, weighted F1 and accuracy per group."""
-    a = areas(scored, score, label, by)
+            by: Sequence[str] = (), cum: DataFrame | None = None) -> DataFrame:
+    """AUC-PR, AUC-ROC, weighted F1 and accuracy per group.
+
+    ``cum`` reuses a table from ``cumulative`` (for instance one also used
+    for ROC points) instead of computing it again.
+    """
+    a = _areas(cum, by) if cum is not None else areas(scored, score, label, by)
     f = weighted_f1(scored, label, prediction, by)
     acc = accuracy(scored, label, prediction, by)
     if not by:

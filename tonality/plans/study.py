@@ -127,8 +127,9 @@ def compare_models(spark: SparkSession, root: str, splits_path: str | None = Non
     finally:
         packed.unpersist()
         prep.release()
-    metrics = M.summary(scored, by=["model"])
-    roc = M.roc_points(scored, by=["model"])
+    cum = freeze(M.cumulative(scored, by=["model"]))
+    metrics = M.summary(scored, by=["model"], cum=cum)
+    roc = M.roc_from_cumulative(cum, by=["model"])
     confusion = M.confusion_counts(scored, by=["model"])
     stored.write_report(metrics, os.path.join(out, "metrics"), partition_by="model")
     stored.write_table(roc, os.path.join(out, "validation_roc_points"))
@@ -232,7 +233,8 @@ def _report(spark: SparkSession, tuned: Tuned, split: str, name: str) -> DataFra
     rows = stored.read_splits(spark, tuned.splits_path, split).withColumn("label", F.col("label").cast("double"))
     feats = spread(features.transform(rows).select("review_id", "features", "label"))
     scored = freeze(MO.scores(model, feats, keep=["review_id"]))
-    summary = M.summary(scored)
+    cum = freeze(M.cumulative(scored))
+    summary = M.summary(scored, cum=cum)
     cells = M.confusion_counts(scored)
     counts = cells.agg(
         *[F.sum(F.when((F.col("label") == l) & (F.col("prediction") == p), F.col("n")).otherwise(0))
@@ -241,7 +243,7 @@ def _report(spark: SparkSession, tuned: Tuned, split: str, name: str) -> DataFra
     report = summary.withColumn("_one", F.lit(1)).join(counts.withColumn("_one", F.lit(1)), "_one").drop("_one")
     folder = os.path.join(tuned.folder, name)
     stored.write_report(report, os.path.join(folder, "metrics"))
-    stored.write_table(M.roc_points(scored), os.path.join(folder, "roc_points"))
+    stored.write_table(M.roc_from_cumulative(cum), os.path.join(folder, "roc_points"))
     stored.write_table(cells, os.path.join(folder, "confusion"))
     return spark.read.json(os.path.join(folder, "metrics")).select(
         "auc_pr", "auc_roc", "weighted_f1", "accuracy",
