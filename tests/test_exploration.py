@@ -80,3 +80,29 @@ def test_prepare_steps(spark):
     assert [rows[i].label for i in (1, 2, 3, 4)] == [1.0, 0.0, 0.0, 0.0]
     assert sorted(r.id for r in P.drop_incomplete(df).collect()) == [1, 2, 3]
     assert [r.id for r in P.filter_class(df, "sentiment", 1).collect()] == [2]
+
+
+def test_count_words_by_join_equals_embedded_list(spark, medium):
+    from tonality.operators import words as W
+    from tonality.sources import tables
+    r = W.labelled(X._complete(spark, medium))
+    by_join = W.count_words_by_join(r, tables.stop_word_table(spark, medium))
+    expected = X.word_counts_by_sentiment(spark, medium)
+    assert sorted(map(tuple, by_join.collect())) == sorted(map(tuple, expected.collect()))
+
+
+def test_rank_all_over_many_ranges(spark, medium):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+    from tonality.operators import ordered
+    from tonality.operators import words as W
+    counts = X.word_counts_by_sentiment(spark, medium)
+    old = ordered.ROWS_PER_RANGE
+    ordered.ROWS_PER_RANGE = 37
+    try:
+        got = {(r.class_name, r.word): r.rank for r in W.rank_all(counts, by=["class_name"]).collect()}
+    finally:
+        ordered.ROWS_PER_RANGE = old
+    w = Window.partitionBy("class_name").orderBy(F.col("n").desc(), F.col("word"))
+    expected = {(r.class_name, r.word): r.rk for r in counts.withColumn("rk", F.row_number().over(w)).collect()}
+    assert got == expected
