@@ -9,7 +9,8 @@ from tests.oracle import assert_matches_sql
 from tonality.operators import features as FE
 from tonality.plans import features as J
 
-SQL_CHECKED = ["hash_split_reviews", "distinct_label_values", "split_row_counts", "split_class_balance"]
+SQL_CHECKED = ["hash_split_reviews", "distinct_label_values", "split_row_counts", "split_class_balance",
+               "copied_review_texts"]
 
 
 @pytest.mark.parametrize("name", SQL_CHECKED)

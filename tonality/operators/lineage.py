@@ -8,16 +8,25 @@ The folder comes from the session's ``spark.checkpoint.dir`` setting.
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``."""
+    """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
+
+    A session in local mode runs on one machine, where a new temporary folder
+    is shared by all its executor threads; it gets one when none is set. On a
+    cluster the setting is required.
+    """
     d = spark.conf.get("spark.checkpoint.dir", None)
     if not d:
         d = spark.sparkContext.getCheckpointDir()
+    if not d and spark.sparkContext.master.startswith("local"):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tonality-local-"))
+        d = spark.sparkContext.getCheckpointDir()
     if not d:
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
     return d

@@ -123,3 +123,22 @@ def naive_bayes_validation_scores(spark: SparkSession, root: str, num_features:
     params = NB.fit(train, idf, num_features=num_features)
     valid = FE.distinct_rows(rows.where(F.col("split") == "validation"))
     return NB.score(valid, idf, params, num_features=num_features)
+
+
+def copied_review_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Complete review texts (title and body) that appear under more than one review_id.
+
+    With the hash split keyed on review_id, such copies can land in
+    different splits and leak training text into validation or test; the
+    ``crosses_splits`` flag shows where that happens. Texts are keyed by a
+    SHA-256 of title and body, and both counts are plain aggregates, so a
+    text copied very many times is combined inside each task.
+    """
+    rows = tables.complete_reviews(spark, root)
+    key = F.sha2(F.concat_ws("\u001f", "title", "body"), 256)
+    agg = (rows.select(key.alias("text_key"), "review_id", hash_split("review_id").alias("split"))
+               .groupBy("text_key")
+               .agg(F.countDistinct("review_id").alias("n_review_ids"), F.count(F.lit(1)).alias("n_rows"),
+                    F.array_sort(F.collect_set("split")).alias("splits")))
+    return (agg.where(F.col("n_review_ids") >= 2)
+               .withColumn("crosses_splits", F.size("splits") > 1))
