@@ -79,8 +79,7 @@ def fit_idf(train: DataFrame, terms: str = "terms", num_features: int = NUM_FEAT
     spark = train.sparkSession
     n = train.count()
     df_counts = document_frequencies(train, terms, num_features)
-    all_buckets = spark.range(num_features).select(F.col("id").cast("int").alias("bucket"))
-    return (all_buckets.join(df_counts, "bucket", "left")
+    return (all_buckets(spark, num_features).join(df_counts, "bucket", "left")
             .select("bucket", F.coalesce("n_docs", F.lit(0)).cast("bigint").alias("n_docs"))
             .withColumn("idf", F.log((F.lit(n) + 1.0) / (F.col("n_docs") + 1.0))))
 

@@ -125,7 +125,3 @@ def approx_vocabulary_size(words: DataFrame, by: Sequence[str] = ("class_name",)
                            out: str = "n_words_approx") -> DataFrame:
     """Approximate distinct words per group with a HyperLogLog++ sketch (relative error ``rsd``)."""
     return words.groupBy(*by).agg(F.approx_count_distinct("word", rsd).cast("bigint").alias(out))
-
-
-def position_exploded(df: DataFrame, words: Column, keep: Sequence[str]) -> DataFrame:
-    return df.select(*keep, F.posexplode(words).alias("pos", "word"))

@@ -35,6 +35,8 @@ from tonality.operators.split import hash_split, random_split
 from tonality.plans.preprocess import model_table
 from tonality.sources import stored, tables
 
+# Stored metric reports, read back with a fixed schema (null metrics are omitted in JSON).
+METRICS_SCHEMA = "auc_pr double, auc_roc double, weighted_f1 double, accuracy double"
 # The candidate table is a short list of settings; refuse anything that is not.
 MAX_TRIALS = 10_000
 
@@ -134,8 +136,8 @@ def compare_models(spark: SparkSession, root: str, splits_path: str | None = Non
     stored.write_report(metrics, os.path.join(out, "metrics"), partition_by="model")
     stored.write_table(roc, os.path.join(out, "validation_roc_points"))
     stored.write_table(confusion, os.path.join(out, "validation_confusion"))
-    return Comparison(spark.read.json(os.path.join(out, "metrics")).select("model", "auc_pr", "auc_roc",
-                                                                          "weighted_f1", "accuracy"),
+    metrics_back = spark.read.schema(METRICS_SCHEMA + ", model string").json(os.path.join(out, "metrics"))
+    return Comparison(metrics_back.select("model", "auc_pr", "auc_roc", "weighted_f1", "accuracy"),
                       spark.read.parquet(os.path.join(out, "validation_roc_points")),
                       spark.read.parquet(os.path.join(out, "validation_confusion")), out)
 
@@ -245,9 +247,9 @@ def _report(spark: SparkSession, tuned: Tuned, split: str, name: str) -> DataFra
     stored.write_report(report, os.path.join(folder, "metrics"))
     stored.write_table(M.roc_from_cumulative(cum), os.path.join(folder, "roc_points"))
     stored.write_table(cells, os.path.join(folder, "confusion"))
-    return spark.read.json(os.path.join(folder, "metrics")).select(
-        "auc_pr", "auc_roc", "weighted_f1", "accuracy",
-        *[F.col(c).cast("bigint") for c in ("n_tp", "n_fp", "n_tn", "n_fn")])
+    schema = METRICS_SCHEMA + ", n_tp bigint, n_fp bigint, n_tn bigint, n_fn bigint"
+    return spark.read.schema(schema).json(os.path.join(folder, "metrics")).select(
+        "auc_pr", "auc_roc", "weighted_f1", "accuracy", "n_tp", "n_fp", "n_tn", "n_fn")
 
 
 def tuned_svm_validation_report(spark: SparkSession, root: str) -> DataFrame:
