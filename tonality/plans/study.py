@@ -116,15 +116,21 @@ class Comparison:
 
 
 def compare_models(spark: SparkSession, root: str, splits_path: str | None = None,
-                   out: str | None = None) -> Comparison:
-    """Fit the four models on train, report validation metrics per model and store the reports."""
+                   out: str | None = None, estimators: dict | None = None) -> Comparison:
+    """Fit the models on train, report validation metrics per model and store the reports.
+
+    ``estimators`` maps names to Spark ML classifiers; by default the four
+    study models (linear SVM, decision tree, random forest, naive Bayes).
+    """
     path = splits_path or store_splits(spark, root)
     out = out or run_folder(spark, "comparison")
     prep = prepare(spark, path, names=("train", "validation"))
     # The SVM runs one small job per iteration: give it the rows packed by size.
     packed = pack(prep.splits["train"], ROWS_PER_FIT_PARTITION).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        fitted = MO.fit_all(MO.default_estimators(), prep.splits["train"], inputs={"svm": packed})
+        chosen = estimators or MO.default_estimators()
+        iterative = {n: packed for n, e in chosen.items() if isinstance(e, MO.LinearSVC)}
+        fitted = MO.fit_all(chosen, prep.splits["train"], inputs=iterative)
         scored = freeze(_scored(fitted, prep.splits["validation"], "model"))
     finally:
         packed.unpersist()
@@ -158,21 +164,26 @@ def validation_confusion_by_model(spark: SparkSession, root: str) -> DataFrame:
 
 
 def search_svm(spark: SparkSession, root: str, splits_path: str | None = None, out: str | None = None,
-               parallelism: int = 8) -> DataFrame:
-    """Fit one linear SVM per candidate setting and record its validation AUC-ROC.
-
-    The candidates are a short, fixed table (checked), fitted a few at a
-    time. All validation scores are evaluated in one grouped job.
+               parallelism: int = 8, candidates_table: DataFrame | None = None,
+               estimator_from_row=MO.svm_from_params) -> DataFrame:
+    """Fit one model per candidate setting and record its validation AUC-ROC.
+
+    Candidates default to the ``svm_param_sets`` table and the linear SVM;
+    any table with a ``trial_id`` and a function building an estimator from
+    one of its rows can be searched the same way. The candidates are a
+    short table (checked), fitted a few at a time; all validation scores are
+    evaluated in one grouped job. The best trial has the highest AUC-ROC,
+    the lowest trial_id among ties.
     """
     path = splits_path or store_splits(spark, root)
     out = out or run_folder(spark, "svm-search")
-    params = tables.svm_param_sets(spark, root)
+    params = candidates_table if candidates_table is not None else tables.svm_param_sets(spark, root)
     if params.count() > MAX_TRIALS:
         raise ValueError("too many candidate settings")
     candidates = {int(r["trial_id"]): r.asDict() for r in params.collect()}
     prep = prepare(spark, path, names=("train", "validation"), rows_per_partition=ROWS_PER_FIT_PARTITION)
     try:
-        estimators = {t: MO.svm_from_params(p) for t, p in candidates.items()}
+        estimators = {t: estimator_from_row(p) for t, p in candidates.items()}
         fitted = MO.fit_all(estimators, prep.splits["train"], parallelism=parallelism)
         scored = freeze(_scored(fitted, prep.splits["validation"], "trial_id"))
     finally:
@@ -181,8 +192,7 @@ def search_svm(spark: SparkSession, root: str, splits_path: str | None = None, o
     best = Window.orderBy(F.col("auc_roc").desc_nulls_last(), F.col("trial_id").asc())
     trials = (params.join(auc, "trial_id", "left")
               .withColumn("is_best", F.row_number().over(best) == 1)
-              .select("trial_id", "reg_param", "max_iter", "tol", "fit_intercept", "standardization",
-                      "auc_roc", "is_best"))
+              .select(*params.columns, "auc_roc", "is_best"))
     stored.write_table(trials, os.path.join(out, "trials"))
     result = spark.read.parquet(os.path.join(out, "trials"))
     stored.write_report(result.where("is_best"), os.path.join(out, "best_parameters"))
