@@ -1,0 +1,36 @@
+"""Stop-word removal from token arrays when the stop list is too large to embed.
+
+The embedded path (``functions.text.drop_stop_words``) keeps the list in
+every task as a hash set. Beyond a size bound this one joins instead: rows
+are checkpointed and numbered, tokens are exploded with their positions,
+anti-joined with the stop table, and regrouped per row in position order.
+Both shuffles are keyed by row or token, so no list is held by one task and
+nothing goes through the driver.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tonality.operators.lineage import freeze
+
+
+def drop_stop_words_by_join(df: DataFrame, arrays: Sequence[str], stop_table: DataFrame,
+                            stop_col: str = "word") -> DataFrame:
+    """Remove stop-table words from each array column, keeping order, repeats and nulls."""
+    rows = freeze(df.withColumn("_row", F.monotonically_increasing_id()))
+    stops = stop_table.select(F.col(stop_col).alias("token")).distinct()
+    out = rows
+    for a in arrays:
+        tokens = rows.select("_row", F.posexplode(a).alias("_pos", "token"))
+        kept = tokens.join(stops, "token", "left_anti")
+        regrouped = kept.groupBy("_row").agg(
+            F.transform(F.array_sort(F.collect_list(F.struct("_pos", "token"))), lambda s: s["token"]).alias("_kept"))
+        out = (out.join(regrouped, "_row", "left")
+                  .withColumn(a, F.when(F.col(a).isNull(), F.lit(None).cast("array<string>"))
+                              .otherwise(F.coalesce("_kept", F.array().cast("array<string>"))))
+                  .drop("_kept"))
+    return out.drop("_row")
