@@ -68,7 +68,9 @@ def cumulative(scored: DataFrame, score: str = "score", label: str = "label",
     counts = score_counts(scored, score, label, by)
     cum = running_totals(counts, order=[F.col("score").desc()], sums=["pos", "neg"], groups=list(by), index="step")
     cum = cum.withColumnRenamed("cum_pos", "TP").withColumnRenamed("cum_neg", "FP")
-    totals = _small(class_totals(counts, by))
+    # Class totals are the last running totals of each group: read off the
+    # pinned table, so the scored rows are not aggregated again.
+    totals = _small(cum.groupBy(*by).agg(F.max("TP").alias("P"), F.max("FP").alias("M")))
     return _join_groups(cum, totals, by)
 
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,6 +32,8 @@ def running_totals(df: DataFrame, order: Sequence[Column], sums: Sequence[str] =
     Totals and positions restart for each combination of ``groups``. ``order``
     must be a total order within a group (ties would make positions arbitrary).
     """
+    # The input is read once: cached while it is counted and the ranges are pinned.
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
     n = df.count()
     n_ranges = max(1, math.ceil(n / rows_per_range))
     keys = [F.col(g) for g in groups] + list(order)
@@ -43,6 +46,7 @@ def running_totals(df: DataFrame, order: Sequence[Column], sums: Sequence[str] =
     local = local.withColumn("_loc_n", F.count(F.lit(1)).over(w))
     # Pin the range assignment: totals and rows must see the same ranges.
     local = freeze(local)
+    df.unpersist()
 
     totals = local.groupBy("_range", *groups).agg(
         F.count(F.lit(1)).alias("_tot_n"), *[F.sum(s).alias(f"_tot_{s}") for s in sums])
