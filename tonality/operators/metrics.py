@@ -162,31 +162,33 @@ def confusion_counts(pred: DataFrame, label: str = "label", prediction: str = "p
     """Rows per (label, prediction) over the group's axis values, zero cells included.
 
     The axis values of a group are the distinct values of label and
-    prediction together, taken from that group's rows.
+    prediction together, taken from that group's rows. The scored rows are
+    aggregated once; the cell counts (a few per group, size-checked) are
+    then laid out on the full grid.
     """
     spark = pred.sparkSession
-    counts = pred.groupBy(*by, F.col(label).alias("label"), F.col(prediction).alias("prediction")) \
-                 .agg(F.count(F.lit(1)).alias("n"))
-    axis = (counts.select(*by, F.col("label").alias("v"))
-            .unionByName(counts.select(*by, F.col("prediction").alias("v"))).distinct())
-    if axis.count() > MAX_AXIS_VALUES:
+    counts = (pred.groupBy(*by, F.col(label).cast("double").alias("label"),
+                           F.col(prediction).cast("double").alias("prediction"))
+              .agg(F.count(F.lit(1)).alias("n")))
+    cells = counts.limit(MAX_AXIS_VALUES + 1).collect()
+    if len(cells) > MAX_AXIS_VALUES:
         raise ValueError("too many distinct labels and predictions for a confusion matrix")
-    values: dict[tuple, list] = {}
-    for r in axis.collect():
-        values.setdefault(tuple(r[g] for g in by), []).append(r["v"])
-    grid_rows = [(*k, a, b) for k, vs in values.items() for a in vs for b in vs]
+    per_group: dict[tuple, dict] = {}
+    axes: dict[tuple, set] = {}
+    for r in cells:
+        g = tuple(r[c] for c in by)
+        per_group.setdefault(g, {})[(r["label"], r["prediction"])] = r["n"]
+        axes.setdefault(g, set()).update([r["label"], r["prediction"]])
+    rows = [(*g, a, b, per_group[g].get((a, b), 0))
+            for g, values in axes.items()
+            for a in sorted(values, key=_axis_order) for b in sorted(values, key=_axis_order)]
     schema = ", ".join([f"`{g}` {pred.schema[g].dataType.simpleString()}" for g in by]
-                       + ["label double", "prediction double"])
-    grid = spark.createDataFrame(grid_rows, schema)
-    keys = [*by, "label", "prediction"]
-    cond = None
-    c2 = counts
-    for k in keys:
-        c2 = c2.withColumnRenamed(k, f"_c_{k}")
-        c = F.col(k).eqNullSafe(F.col(f"_c_{k}"))
-        cond = c if cond is None else cond & c
-    joined = grid.join(F.broadcast(c2), cond, "left")
-    return joined.select(*by, "label", "prediction", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"))
+                       + ["label double", "prediction double", "n bigint"])
+    return spark.createDataFrame(rows, schema)
+
+
+def _axis_order(v):
+    return (v is not None, v if v is not None else 0.0)
 
 
 def weighted_f1(pred: DataFrame, label: str = "label", prediction: str = "prediction",
