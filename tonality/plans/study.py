@@ -228,7 +228,8 @@ def tuned_model(spark: SparkSession, root: str, splits_path: str | None = None,
     out = run_folder(spark, "tuned-svm")
     trials = search_svm(spark, root, splits_path=path, out=os.path.join(out, "search"))
     best = trials.where("is_best").collect()[0].asDict()
-    prep = prepare(spark, path, names=("train",))
+    # Same packing as the search, so the refit repeats the winning trial's fit.
+    prep = prepare(spark, path, names=("train",), rows_per_partition=ROWS_PER_FIT_PARTITION)
     try:
         model = MO.svm_from_params(best).fit(prep.splits["train"])
     finally:
