@@ -101,3 +101,15 @@ def test_quantiles_are_scores_with_small_rank_error(spark):
         prev = v
         rank = sum(1 for x in s if x <= v)
         assert abs(rank - p * len(s)) <= 0.01 * len(s)
+
+
+def test_best_trial_lowest_id_wins_tie(spark):
+    from tonality.operators.models import mark_best
+    trials = spark.createDataFrame([(0, 0.80), (1, 0.91), (2, 0.91), (3, None)], "trial_id int, auc_roc double")
+    assert [r.trial_id for r in mark_best(trials).where("is_best").collect()] == [1]
+
+
+def test_top_k_ties_go_to_smaller_word(spark):
+    from tonality.operators.words import top_k
+    counts = spark.createDataFrame([("x", "b", 2), ("x", "a", 2), ("x", "c", 3)], "class_name string, word string, n long")
+    assert [(r.rank, r.word) for r in top_k(counts, ["class_name"], k=2).orderBy("rank").collect()] == [(1, "c"), (2, "a")]

@@ -14,7 +14,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.ml.classification import (DecisionTreeClassifier, LinearSVC, NaiveBayes,
                                        RandomForestClassifier)
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 SEED = 42
@@ -78,3 +78,13 @@ def svm_from_params(row: Mapping) -> LinearSVC:
     return LinearSVC(featuresCol="features", labelCol="label", regParam=float(row["reg_param"]),
                      maxIter=int(row["max_iter"]), tol=float(row["tol"]),
                      fitIntercept=bool(row["fit_intercept"]), standardization=bool(row["standardization"]))
+
+
+def mark_best(trials: DataFrame, metric: str = "auc_roc", trial: str = "trial_id", out: str = "is_best") -> DataFrame:
+    """Flag the trial with the highest metric; the lowest trial id wins a tie.
+
+    The trials table has one row per candidate setting, so the ordering
+    window runs over a short, fixed list.
+    """
+    best = Window.orderBy(F.col(metric).desc_nulls_last(), F.col(trial).asc())
+    return trials.withColumn(out, F.row_number().over(best) == 1)

@@ -24,7 +24,7 @@ from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LinearSVCModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonality.operators import features as FE
@@ -189,10 +189,7 @@ def search_svm(spark: SparkSession, root: str, splits_path: str | None = None, o
     finally:
         prep.release()
     auc = M.auc_roc(scored.withColumn("trial_id", F.col("trial_id").cast("int")), by=["trial_id"])
-    best = Window.orderBy(F.col("auc_roc").desc_nulls_last(), F.col("trial_id").asc())
-    trials = (params.join(auc, "trial_id", "left")
-              .withColumn("is_best", F.row_number().over(best) == 1)
-              .select(*params.columns, "auc_roc", "is_best"))
+    trials = MO.mark_best(params.join(auc, "trial_id", "left")).select(*params.columns, "auc_roc", "is_best")
     stored.write_table(trials, os.path.join(out, "trials"))
     result = spark.read.parquet(os.path.join(out, "trials"))
     stored.write_report(result.where("is_best"), os.path.join(out, "best_parameters"))

@@ -62,7 +62,8 @@ def stop_word_list(words: DataFrame, column: str = "word", limit: int = MAX_STOP
     """Collect a stop-word table into a list, after checking its size.
 
     The list is embedded in expressions as a hash set. Tables larger than
-    ``limit`` are refused; use the join-based word counting for those.
+    ``limit`` are refused; ``operators.words.count_words_by_join`` and
+    ``operators.stopwords.drop_stop_words_by_join`` handle those.
     """
     n = words.count()
     if n > limit:
