@@ -1,13 +1,15 @@
 """Stemming as Arrow-batched pandas UDFs.
 
-Stems depend on the token alone, so each Python worker keeps a memo of the
-tokens it has stemmed: a corpus's vocabulary is small next to its token
-count, and after warm-up a token costs one dictionary lookup.
+Stems depend on the token alone, so each Python worker process keeps a memo
+of the tokens it has stemmed, across the tasks it runs: a corpus's
+vocabulary is small next to its token count, and after warm-up a token
+costs one dictionary lookup.
 """
 
 from __future__ import annotations
 
 import sys
+import types
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -25,26 +27,40 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Bound on the per-worker memo; a vocabulary past this is stemmed without memo.
 _MEMO_LIMIT = 2_000_000
-_memo: dict[str, str] = {}
+# Name under which a worker process keeps its memo between tasks (workers are reused).
+_MEMO_HOLDER = "_tonality_stem_memo"
 
 
-def _stem_memo(token: str) -> str:
-    s = _memo.get(token)
-    if s is None:
-        s = stem(token)
-        if len(_memo) < _MEMO_LIMIT:
-            _memo[token] = s
-    return s
+def _worker_memo() -> dict:
+    holder = sys.modules.get(_MEMO_HOLDER)
+    if holder is None:
+        holder = types.ModuleType(_MEMO_HOLDER)
+        holder.memo = {}
+        sys.modules[_MEMO_HOLDER] = holder
+    return holder.memo
+
+
+def _stemmer(memo: dict):
+    def one(token: str) -> str:
+        s = memo.get(token)
+        if s is None:
+            s = stem(token)
+            if len(memo) < _MEMO_LIMIT:
+                memo[token] = s
+        return s
+    return one
 
 
 @F.pandas_udf(ArrayType(StringType()))
 def _stem_arrays(tokens: pd.Series) -> pd.Series:
-    return tokens.map(lambda a: [] if a is None else [_stem_memo(t) for t in a])
+    one = _stemmer(_worker_memo())
+    return tokens.map(lambda a: [] if a is None else [one(t) for t in a])
 
 
 @F.pandas_udf(StringType())
 def _stem_strings(tokens: pd.Series) -> pd.Series:
-    return tokens.map(lambda t: None if t is None else _stem_memo(t))
+    one = _stemmer(_worker_memo())
+    return tokens.map(lambda t: None if t is None else one(t))
 
 
 def stem_tokens(c) -> Column:
