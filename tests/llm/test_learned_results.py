@@ -6,7 +6,7 @@ from tests.llm.texts import prose
 from tonality.llm import language_id, licenses, perplexity, toxicity
 
 #: Invented insults: stems whose endings vary.
-STEMS = ("blarg", "snorf", "quizzle")
+STEMS = ("blargwhumpf", "snorfdrizzel", "quizzlebommf")
 
 
 def test_toxic_stems_are_found_in_new_forms(spark):

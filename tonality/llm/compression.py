@@ -9,7 +9,7 @@ import zstandard
 
 WORD = re.compile(r"[^\W\d_]+")
 
-#: Stands before each window and ends each dictionary: zstandard stores very short inputs as they are, and this makes them long enough.
+#: Ends each window and each dictionary: zstandard stores very short inputs as they are and looks for no match in their last bytes.
 CARRIER = bytes(range(1, 32)) + bytes(range(128, 160))
 
 
@@ -30,5 +30,5 @@ class Sizer:
         """The compressed size of each window, that of the carrier included."""
         if not windows:
             return np.zeros(0, np.int64)
-        packed = self._compressor.multi_compress_to_buffer([CARRIER + w for w in windows], threads=0)
+        packed = self._compressor.multi_compress_to_buffer([w + CARRIER for w in windows], threads=0)
         return np.fromiter((len(packed[i]) for i in range(len(packed))), np.int64, len(packed))
