@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Bytes of text that one step works on at once; a longer text is a step of its own.
-STEP_BYTES = 8 << 20
+STEP_BYTES = 2 << 20
 
 #: Rows of keys or numbers that a join may send to every executor.
 BROADCAST_ROWS = 2_000_000
@@ -59,7 +59,7 @@ class Memo:
     worker's memory.
     """
 
-    def __init__(self, compute: Callable[[list[str]], Iterable], limit: int = 250_000) -> None:
+    def __init__(self, compute: Callable[[list[str]], Iterable], limit: int = 120_000) -> None:
         self.compute, self.limit, self.recent, self.older = compute, limit, {}, {}
 
     def of(self, strings: set[str]) -> dict:

@@ -23,7 +23,7 @@ from tonality.operators.lineage import freeze
 #: Characters in the longest n-grams.
 ORDER = 4
 #: Bytes of text in a block, and in what is hashed at a time.
-BLOCK_BYTES, PART_BYTES = 16 << 20, 4 << 20
+BLOCK_BYTES, PART_BYTES = 16 << 20, 2 << 20
 #: A language's limit is so many times this quantile of its trusted texts' perplexities.
 SLACK, QUANTILE = 2.0, 0.99
 #: Characters before a text's first one.

@@ -103,7 +103,7 @@ def repetition_counts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
     Nulls count as empty texts, all of whose counts are 0. Repeated rows are
     measured apart; other columns of `docs` are ignored. Each task keeps about
-    8 MB of text, or one longer text, at a time. Nothing is shuffled.
+    2 MB of text, or one longer text, at a time. Nothing is shuffled.
     """
     lengths = tuple(sorted(lengths))
 

@@ -23,7 +23,7 @@ class WordTokenizer:
     words; with other tokenizers, the whole text counts as one word.
     """
 
-    def __init__(self, definition: str, limit: int = 250_000) -> None:
+    def __init__(self, definition: str, limit: int = 120_000) -> None:
         self.library = tokenizers.Tokenizer.from_str(definition)
         self.memo = Memo(self._encode, limit)
         parts = [self._alone([w])[0] for w in ("a", "b", "'s", "1")]
