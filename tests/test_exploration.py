@@ -94,15 +94,10 @@ def test_count_words_by_join_equals_embedded_list(spark, medium):
 def test_rank_all_over_many_ranges(spark, medium):
     from pyspark.sql import Window
     from pyspark.sql import functions as F
-    from tonality.operators import ordered
     from tonality.operators import words as W
     counts = X.word_counts_by_sentiment(spark, medium)
-    old = ordered.ROWS_PER_RANGE
-    ordered.ROWS_PER_RANGE = 37
-    try:
-        got = {(r.class_name, r.word): r.rank for r in W.rank_all(counts, by=["class_name"]).collect()}
-    finally:
-        ordered.ROWS_PER_RANGE = old
+    ranked = W.rank_all(counts, by=["class_name"], rows_per_range=37)
+    got = {(r.class_name, r.word): r.rank for r in ranked.collect()}
     w = Window.partitionBy("class_name").orderBy(F.col("n").desc(), F.col("word"))
     expected = {(r.class_name, r.word): r.rk for r in counts.withColumn("rk", F.row_number().over(w)).collect()}
     assert got == expected

@@ -4,6 +4,7 @@ import random
 import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator, MulticlassClassificationEvaluator
 from pyspark.ml.linalg import Vectors
+from pyspark.sql import functions as F
 
 from tonality.operators import metrics as M
 
@@ -55,15 +56,8 @@ def test_matches_spark_evaluators_with_many_ranges(spark):
         rows.append((["a", "b"][i % 2], label, score, float(score > 0.5)))
     df = spark.createDataFrame(rows, "g string, label double, score double, prediction double")
     # Small ranges force several range partitions with offsets.
-    from tonality.operators import ordered
-    old = ordered.ROWS_PER_RANGE
-    ordered.ROWS_PER_RANGE = 50
-    try:
-        cum = M.cumulative(df, by=["g"])
-        import pyspark.sql.functions as F
-        got = {r.g: (r.auc_pr, r.auc_roc) for r in M._areas(cum, ["g"]).collect()}
-    finally:
-        ordered.ROWS_PER_RANGE = old
+    cum = M.cumulative(df, by=["g"], rows_per_range=50)
+    got = {r.g: (r.auc_pr, r.auc_roc) for r in M._areas(cum, ["g"]).collect()}
     for g in ("a", "b"):
         sub = df.where(F.col("g") == g).select("label", F.array(-F.col("score"), F.col("score")).alias("raw"))
         vec = spark.createDataFrame([(r.label, Vectors.dense(r.raw)) for r in sub.collect()], ["label", "rawPrediction"])
@@ -113,3 +107,24 @@ def test_top_k_ties_go_to_smaller_word(spark):
     from tonality.operators.words import top_k
     counts = spark.createDataFrame([("x", "b", 2), ("x", "a", 2), ("x", "c", 3)], "class_name string, word string, n long")
     assert [(r.rank, r.word) for r in top_k(counts, ["class_name"], k=2).orderBy("rank").collect()] == [(1, "c"), (2, "a")]
+
+
+def test_confusion_counts_of_many_groups(spark):
+    df = spark.range(12_000).selectExpr("id div 2 as g", "cast(id % 2 as double) as label", "0.0 as prediction")
+    cells = M.confusion_counts(df, by=["g"])
+    assert cells.count() == 6_000 * 4
+    assert {(r.label, r.prediction): r.n for r in cells.where("g = 7").collect()} == {(0, 0): 1, (1, 0): 1, (0, 1): 0, (1, 1): 0}
+
+
+def test_a_null_group_is_a_group(spark):
+    rows = [(1.0, 1.0, 0.9), (1.0, 0.0, 0.4), (0.0, 0.0, 0.1), (0.0, 1.0, 0.6)]
+    df = spark.createDataFrame([(g, *r) for g in ("a", None) for r in rows], "g string, label double, prediction double, score double")
+    found = {r.g: r[1:] for r in M.summary(df, by=["g"]).collect()}
+    assert len(found) == 2 and found[None] == found["a"] and found["a"][2] == 0.5
+
+
+def test_a_summed_column_may_be_called_n(spark):
+    from tonality.operators.ordered import running_totals
+    df = spark.createDataFrame([(i, 2) for i in range(20)], "k long, n long")
+    found = running_totals(df, order=[F.col("k")], sums=["n"], index="i", rows_per_range=6).collect()
+    assert sorted((r.k, r.cum_n, r.i) for r in found) == [(i, 2 * i + 2, i + 1) for i in range(20)]

@@ -22,19 +22,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tonality.operators.ordered import running_totals
+from tonality.operators.ordered import ROWS_PER_RANGE, running_totals
 
 # Group tables (one row per model or split) are broadcast below this size.
 MAX_BROADCAST_GROUPS = 100_000
-# Classification axes are collected to build the confusion grid; refuse more.
-MAX_AXIS_VALUES = 10_000
 
 
 def _small(df: DataFrame) -> DataFrame:
     return F.broadcast(df) if df.count() <= MAX_BROADCAST_GROUPS else df
 
 
-def _join_groups(left: DataFrame, right: DataFrame, by: Sequence[str]) -> DataFrame:
+def _join_groups(left: DataFrame, right: DataFrame, by: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on the group columns, null-safe; with no groups, attach the single totals row."""
     if not by:
         return left.withColumn("_one", F.lit(1)).join(right.withColumn("_one", F.lit(1)), "_one").drop("_one")
@@ -44,7 +42,7 @@ def _join_groups(left: DataFrame, right: DataFrame, by: Sequence[str]) -> DataFr
         r = r.withColumnRenamed(g, f"_r_{g}")
         c = F.col(g).eqNullSafe(F.col(f"_r_{g}"))
         cond = c if cond is None else cond & c
-    return left.join(r, cond).drop(*[f"_r_{g}" for g in by])
+    return left.join(r, cond, how).drop(*[f"_r_{g}" for g in by])
 
 
 def score_counts(scored: DataFrame, score: str = "score", label: str = "label",
@@ -60,13 +58,14 @@ def class_totals(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def cumulative(scored: DataFrame, score: str = "score", label: str = "label",
-               by: Sequence[str] = ()) -> DataFrame:
+               by: Sequence[str] = (), rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:
     """Per group and distinct score, descending: step, pos, neg, TP, FP, P and M.
 
     TP and FP count positive and negative rows scoring at or above the score.
     """
     counts = score_counts(scored, score, label, by)
-    cum = running_totals(counts, order=[F.col("score").desc()], sums=["pos", "neg"], groups=list(by), index="step")
+    cum = running_totals(counts, order=[F.col("score").desc()], sums=["pos", "neg"], groups=list(by), index="step",
+                         rows_per_range=rows_per_range)
     cum = cum.withColumnRenamed("cum_pos", "TP").withColumnRenamed("cum_neg", "FP")
     # Class totals are the last running totals of each group: read off the
     # pinned table, so the scored rows are not aggregated again.
@@ -162,33 +161,15 @@ def confusion_counts(pred: DataFrame, label: str = "label", prediction: str = "p
     """Rows per (label, prediction) over the group's axis values, zero cells included.
 
     The axis values of a group are the distinct values of label and
-    prediction together, taken from that group's rows. The scored rows are
-    aggregated once; the cell counts (a few per group, size-checked) are
-    then laid out on the full grid.
+    prediction together, taken from that group's rows.
     """
-    spark = pred.sparkSession
     counts = (pred.groupBy(*by, F.col(label).cast("double").alias("label"),
                            F.col(prediction).cast("double").alias("prediction"))
               .agg(F.count(F.lit(1)).alias("n")))
-    cells = counts.limit(MAX_AXIS_VALUES + 1).collect()
-    if len(cells) > MAX_AXIS_VALUES:
-        raise ValueError("too many distinct labels and predictions for a confusion matrix")
-    per_group: dict[tuple, dict] = {}
-    axes: dict[tuple, set] = {}
-    for r in cells:
-        g = tuple(r[c] for c in by)
-        per_group.setdefault(g, {})[(r["label"], r["prediction"])] = r["n"]
-        axes.setdefault(g, set()).update([r["label"], r["prediction"]])
-    rows = [(*g, a, b, per_group[g].get((a, b), 0))
-            for g, values in axes.items()
-            for a in sorted(values, key=_axis_order) for b in sorted(values, key=_axis_order)]
-    schema = ", ".join([f"`{g}` {pred.schema[g].dataType.simpleString()}" for g in by]
-                       + ["label double", "prediction double", "n bigint"])
-    return spark.createDataFrame(rows, schema)
-
-
-def _axis_order(v):
-    return (v is not None, v if v is not None else 0.0)
+    axis = counts.select(*by, F.explode(F.array("label", "prediction")).alias("label")).distinct()
+    grid = _join_groups(axis, axis.withColumnRenamed("label", "prediction"), by)
+    cells = _join_groups(grid, counts, [*by, "label", "prediction"], "left")
+    return cells.select(*by, "label", "prediction", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"))
 
 
 def weighted_f1(pred: DataFrame, label: str = "label", prediction: str = "prediction",
@@ -199,7 +180,7 @@ def weighted_f1(pred: DataFrame, label: str = "label", prediction: str = "predic
     actual = counts.groupBy(*by, "c").agg(F.sum("n").alias("actual"),
                                           F.sum(F.when(F.col("c") == F.col("p"), F.col("n")).otherwise(0)).alias("tp"))
     predicted = counts.groupBy(*by, F.col("p").alias("c")).agg(F.sum("n").alias("predicted"))
-    per_class = actual.join(predicted, [*by, "c"], "left")
+    per_class = _join_groups(actual, predicted, [*by, "c"], "left")
     precision = F.when(F.col("predicted") > 0, F.col("tp") / F.col("predicted")).otherwise(0.0)
     recall = F.col("tp") / F.col("actual")
     f1 = F.when(precision + recall > 0, 2 * precision * recall / (precision + recall)).otherwise(0.0)
@@ -226,12 +207,8 @@ def summary(scored: DataFrame, score: str = "score", label: str = "label", predi
     a = _areas(cum, by) if cum is not None else areas(scored, score, label, by)
     f = weighted_f1(scored, label, prediction, by)
     acc = accuracy(scored, label, prediction, by)
-    if not by:
-        return (a.withColumn("_one", F.lit(1)).join(f.withColumn("_one", F.lit(1)), "_one")
-                 .join(acc.withColumn("_one", F.lit(1)), "_one").drop("_one")
-                 .select("auc_pr", "auc_roc", "weighted_f1", "accuracy"))
-    return (a.join(f, list(by), "full").join(acc, list(by), "full")
-             .select(*by, "auc_pr", "auc_roc", "weighted_f1", "accuracy"))
+    return (_join_groups(_join_groups(a, f, by), acc, by)
+            .select(*by, "auc_pr", "auc_roc", "weighted_f1", "accuracy"))
 
 
 def quantiles(df: DataFrame, column: str, probabilities: Sequence[float], accuracy_: int = 10_000) -> DataFrame:

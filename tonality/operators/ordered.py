@@ -43,17 +43,17 @@ def running_totals(df: DataFrame, order: Sequence[Column], sums: Sequence[str] =
     local = ranged
     for s in sums:
         local = local.withColumn(f"_loc_{s}", F.sum(s).over(w))
-    local = local.withColumn("_loc_n", F.count(F.lit(1)).over(w))
+    local = local.withColumn("_loc__rows", F.count(F.lit(1)).over(w))
     # Pin the range assignment: totals and rows must see the same ranges.
     local = freeze(local)
     df.unpersist()
 
     totals = local.groupBy("_range", *groups).agg(
-        F.count(F.lit(1)).alias("_tot_n"), *[F.sum(s).alias(f"_tot_{s}") for s in sums])
+        F.count(F.lit(1)).alias("_tot__rows"), *[F.sum(s).alias(f"_tot_{s}") for s in sums])
     before = Window.partitionBy(*groups).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
         "_range", *groups,
-        F.coalesce(F.sum("_tot_n").over(before), F.lit(0)).alias("_off_n"),
+        F.coalesce(F.sum("_tot__rows").over(before), F.lit(0)).alias("_off__rows"),
         *[F.coalesce(F.sum(f"_tot_{s}").over(before), F.lit(0)).alias(f"_off_{s}") for s in sums])
     if totals.count() <= MAX_BROADCAST_OFFSETS:
         offsets = F.broadcast(offsets)
@@ -66,11 +66,12 @@ def running_totals(df: DataFrame, order: Sequence[Column], sums: Sequence[str] =
     for s in sums:
         out = out.withColumn(f"cum_{s}", F.col(f"_loc_{s}") + F.col(f"_off_{s}"))
     if index:
-        out = out.withColumn(index, F.col("_loc_n") + F.col("_off_n"))
-    drop = ["_range", "_loc_n", "_off_n"] + [f"_loc_{s}" for s in sums] + [f"_off_{s}" for s in sums]
+        out = out.withColumn(index, F.col("_loc__rows") + F.col("_off__rows"))
+    drop = ["_range", "_loc__rows", "_off__rows"] + [f"_loc_{s}" for s in sums] + [f"_off_{s}" for s in sums]
     return out.drop(*drop)
 
 
-def rank_within(df: DataFrame, groups: Sequence[str], order: Sequence[Column], name: str = "rank") -> DataFrame:
+def rank_within(df: DataFrame, groups: Sequence[str], order: Sequence[Column], name: str = "rank",
+                rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:
     """Number rows 1, 2, 3 ... within each group along ``order`` (a total order)."""
-    return running_totals(df, order=order, groups=groups, index=name)
+    return running_totals(df, order=order, groups=groups, index=name, rows_per_range=rows_per_range)

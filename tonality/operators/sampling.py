@@ -16,9 +16,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Classes are a short list of codes; their thresholds are collected.
-MAX_CLASSES = 10_000
-
 
 def balanced_sample(df: DataFrame, class_col: str, classes: Sequence, fraction: float,
                     seed: int = 42, accuracy: int = 100_000) -> DataFrame:
@@ -29,8 +26,6 @@ def balanced_sample(df: DataFrame, class_col: str, classes: Sequence, fraction:
     eligible = df.where(F.col(class_col).isin(list(classes)))
     drawn = eligible.withColumn("_u", F.rand(seed))
     sizes = {r[0]: r[1] for r in eligible.groupBy(class_col).count().collect()}
-    if len(sizes) > MAX_CLASSES:
-        raise ValueError("too many classes to balance")
     total = sum(sizes.values())
     target = math.floor(fraction * total / max(1, len(classes)))
     levels = {c: min(1.0, target / n) for c, n in sizes.items()}

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tonality.functions import text as T
 from tonality.functions.columns import NEGATIVE, NEGATIVE_CODE, POSITIVE, POSITIVE_CODE, as_col, class_name
 from tonality.operators.lineage import spread
-from tonality.operators.ordered import rank_within
+from tonality.operators.ordered import ROWS_PER_RANGE, rank_within
 
 CLASSES = (POSITIVE, NEGATIVE)
 
@@ -90,13 +90,14 @@ def top_k(counts: DataFrame, by: Sequence[str], k: int = 10, n: str = "n", item:
 
 
 def rank_all(counts: DataFrame, by: Sequence[str], n: str = "n", item: str = "word",
-             rank: str = "rank") -> DataFrame:
+             rank: str = "rank",
+             rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:
     """Rank a whole vocabulary per group by count descending then item ascending.
 
     Uses range partitioning and per-range offsets, so a class's vocabulary is
     ranked by many tasks instead of one.
     """
-    return rank_within(counts, groups=list(by), order=[F.col(n).desc(), F.col(item).asc()], name=rank)
+    return rank_within(counts, groups=list(by), order=[F.col(n).desc(), F.col(item).asc()], name=rank, rows_per_range=rows_per_range)
 
 
 def labelled(df: DataFrame, sentiment: str = "sentiment") -> DataFrame:

@@ -37,8 +37,6 @@ from tonality.sources import stored, tables
 
 # Stored metric reports, read back with a fixed schema (null metrics are omitted in JSON).
 METRICS_SCHEMA = "auc_pr double, auc_roc double, weighted_f1 double, accuracy double"
-# The candidate table is a short list of settings; refuse anything that is not.
-MAX_TRIALS = 10_000
 
 
 def store_splits(spark: SparkSession, root: str, out: str | None = None, method: str = "random",
@@ -171,15 +169,13 @@ def search_svm(spark: SparkSession, root: str, splits_path: str | None = None, o
     Candidates default to the ``svm_param_sets`` table and the linear SVM;
     any table with a ``trial_id`` and a function building an estimator from
     one of its rows can be searched the same way. The candidates are a
-    short table (checked), fitted a few at a time; all validation scores are
+    short table, fitted a few at a time; all validation scores are
     evaluated in one grouped job. The best trial has the highest AUC-ROC,
     the lowest trial_id among ties.
     """
     path = splits_path or store_splits(spark, root)
     out = out or run_folder(spark, "svm-search")
     params = candidates_table if candidates_table is not None else tables.svm_param_sets(spark, root)
-    if params.count() > MAX_TRIALS:
-        raise ValueError("too many candidate settings")
     candidates = {int(r["trial_id"]): r.asDict() for r in params.collect()}
     prep = prepare(spark, path, names=("train", "validation"), rows_per_partition=ROWS_PER_FIT_PARTITION)
     try:

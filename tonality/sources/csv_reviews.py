@@ -31,7 +31,7 @@ RAW_SCHEMA = StructType([
     StructField("text", StringType()),
 ])
 CSV_OPTIONS = {"header": "true", "multiLine": "true", "escape": '"', "quote": '"', "mode": "PERMISSIVE"}
-INT_PATTERN = "^[+-]?[0-9]+$"
+INT_PATTERN = r"^[+-]?[0-9]+\z"
 
 
 def _strip_line_end(c: Column) -> Column:

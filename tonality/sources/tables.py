@@ -14,10 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tonality.functions.columns import all_present
 
-# A stop-word list is a language's function words; anything longer than this
-# is not a stop list, and collecting it into an expression would be a mistake.
-MAX_STOP_WORDS = 100_000
-
 
 def table_path(root: str, name: str) -> str:
     return os.path.join(root, f"{name}.parquet")
@@ -58,16 +54,8 @@ def stop_word_table(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "stop_words")
 
 
-def stop_word_list(words: DataFrame, column: str = "word", limit: int = MAX_STOP_WORDS) -> list[str]:
-    """Collect a stop-word table into a list, after checking its size.
-
-    The list is embedded in expressions as a hash set. Tables larger than
-    ``limit`` are refused; ``operators.words.count_words_by_join`` and
-    ``operators.stopwords.drop_stop_words_by_join`` handle those.
-    """
-    n = words.count()
-    if n > limit:
-        raise ValueError(f"stop-word table has {n} rows, more than the {limit} allowed in an expression")
+def stop_word_list(words: DataFrame, column: str = "word") -> list[str]:
+    """Collect a stop-word table: a language's function words, a list that does not grow with the reviews."""
     return sorted({r[0] for r in words.select(column).where(words[column].isNotNull()).collect()})
 
 
