@@ -149,7 +149,7 @@ def fit_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str = "
     for r in words.where("toxic > 0").orderBy(F.desc("toxic"), "word").limit(TOXIC_WORDS).collect() if toxic else []:
         for part in _toxic_parts(r["word"], toxic):
             parts[part] += r["toxic"]
-    common = [r["word"] for r in words.orderBy(F.desc("ordinary"), "word").limit(ORDINARY_WORDS).collect()]
+    common = [r["word"] for r in words.where("ordinary > 0").orderBy(F.desc("ordinary"), "word").limit(ORDINARY_WORDS).collect()]
 
     # The most frequent stand last, where zstandard refers to them at the least cost.
     ordinary = (" " + " ".join(common[::-1]) + " ").encode()
