@@ -17,6 +17,8 @@ SQL_CHECKED = [
     "combine_title_body_tokens",
     "explode_review_words",
     "word_counts_by_sentiment",
+    "word_counts_by_product_and_sentiment",
+    "word_sentiment_log_odds",
     "top_words_by_sentiment",
     "top_title_words_by_sentiment",
     "ranked_vocabulary_by_sentiment",

@@ -7,7 +7,7 @@ ROC and precision-recall curves, confusion matrices) as distributed jobs.
 
 Subpackages:
 
-* ``functions``  -- column expressions (text cleaning, labels, term hashing, stemming)
+* ``functions``  -- column expressions (text cleaning, labels, stemming)
 * ``sources``    -- readers and writers (CSV exports, tables, stored splits, reports)
 * ``operators``  -- DataFrame-to-DataFrame building blocks
 * ``plans``      -- end-to-end jobs over a folder of tables

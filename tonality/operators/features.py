@@ -2,9 +2,9 @@
 
 Long form (one row per review and bucket) is read off the sparse vectors
 ``HashingTF`` builds, so the tables line up with the vectors Spark ML uses
-for model training. Term-level tables (which terms share a bucket) use a
-SQL spelling of the same hash on the distinct vocabulary. IDF weights are fitted on
-the training rows only and applied to every split.
+for model training. Term-level tables (which terms share a bucket) hash each
+distinct term the same way. IDF weights are fitted on the training rows only
+and applied to every split.
 """
 
 from __future__ import annotations
@@ -16,19 +16,12 @@ from pyspark.ml.feature import IDF, HashingTF, Tokenizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tonality.functions.hashing import bucket_of
-from tonality.functions.text import ml_terms
 
 NUM_FEATURES = 50_000
 # The per-bucket weight table has one row per bucket; broadcast it below this width.
 MAX_BROADCAST_BUCKETS = 5_000_000
 
 
-def with_terms(df: DataFrame, text: str = "text", out: str = "terms") -> DataFrame:
-    """Terms of the model text as ``Tokenizer`` cuts them (empty terms included)."""
-    return df.withColumn(out, ml_terms(text))
-
-
 def distinct_rows(df: DataFrame, key: str = "review_id") -> DataFrame:
     """One row per key; copies of a review carry identical content.
 
@@ -109,6 +102,13 @@ def fit_features(train: DataFrame, text: str = "text", num_features: int = NUM_F
     return feature_pipeline(text, num_features).fit(train)
 
 
+def with_bucket(df: DataFrame, term: str = "term", num_features: int = NUM_FEATURES, out: str = "bucket") -> DataFrame:
+    """Add the bucket of a term: the one index in ``HashingTF``'s vector of that term alone."""
+    hashed = HashingTF(inputCol="_alone", outputCol="_tf_vector", numFeatures=num_features).transform(
+        df.withColumn("_alone", F.array(term)))
+    return vector_entries(hashed, "_tf_vector", df.columns).withColumnRenamed("index", out).drop("value")
+
+
 def vocabulary(rows: DataFrame, terms: str = "terms") -> DataFrame:
     return rows.select(F.explode(terms).alias("term")).distinct()
 
@@ -116,18 +116,20 @@ def vocabulary(rows: DataFrame, terms: str = "terms") -> DataFrame:
 def term_statistics(rows: DataFrame, terms: str = "terms") -> DataFrame:
     """Per distinct term: rows holding it (repeats counted) and total occurrences.
 
-    Both counts come from one aggregate over two tagged streams, so no row
-    key and no join is needed.
+    Every row gives its terms once as occurrences and its distinct terms once
+    as documents, so one pass and one aggregate count both.
     """
-    docs = rows.select(F.explode(F.array_distinct(terms)).alias("term"), F.lit(1).alias("d"), F.lit(0).alias("o"))
-    occ = rows.select(F.explode(terms).alias("term"), F.lit(0).alias("d"), F.lit(1).alias("o"))
-    return (docs.unionByName(occ).groupBy("term")
-            .agg(F.sum("d").cast("bigint").alias("n_docs"), F.sum("o").cast("bigint").alias("n_occurrences")))
+    def tagged(array, doc: int):
+        return F.transform(array, lambda t: F.struct(t.alias("term"), F.lit(doc).alias("doc")))
+
+    both = F.concat(tagged(F.col(terms), 0), tagged(F.array_distinct(terms), 1))
+    return (rows.select(F.inline(both)).groupBy("term")
+            .agg(F.sum("doc").alias("n_docs"), F.sum(1 - F.col("doc")).alias("n_occurrences")))
 
 
 def bucket_collisions(vocab: DataFrame, num_features: int = NUM_FEATURES) -> DataFrame:
     """Buckets shared by two or more distinct terms, with the terms in code-point order."""
-    return (vocab.withColumn("bucket", bucket_of("term", num_features))
+    return (with_bucket(vocab, num_features=num_features)
                  .groupBy("bucket").agg(F.count(F.lit(1)).alias("n_terms"),
                                         F.array_sort(F.collect_list("term")).alias("terms"))
                  .where(F.col("n_terms") >= 2))

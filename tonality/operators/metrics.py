@@ -121,9 +121,10 @@ def _areas(points: DataFrame, by: Sequence[str]) -> DataFrame:
                       F.when(ok, F.col("_roc") / (F.col("P").cast("double") * F.col("M"))).alias("auc_roc"))
 
 
-def areas(scored: DataFrame, score: str = "score", label: str = "label", by: Sequence[str] = ()) -> DataFrame:
-    """Exact AUC-PR and AUC-ROC per group."""
-    return _areas(cumulative(scored, score, label, by), by)
+def areas(scored: DataFrame, score: str = "score", label: str = "label", by: Sequence[str] = (),
+          cum: DataFrame | None = None) -> DataFrame:
+    """Exact AUC-PR and AUC-ROC per group; ``cum`` reuses a table from ``cumulative``."""
+    return _areas(cumulative(scored, score, label, by) if cum is None else cum, by)
 
 
 def auc_roc(scored: DataFrame, score: str = "score", label: str = "label", by: Sequence[str] = ()) -> DataFrame:
@@ -204,7 +205,7 @@ def summary(scored: DataFrame, score: str = "score", label: str = "label", predi
     ``cum`` reuses a table from ``cumulative`` (for instance one also used
     for ROC points) instead of computing it again.
     """
-    a = _areas(cum, by) if cum is not None else areas(scored, score, label, by)
+    a = areas(scored, score, label, by, cum)
     f = weighted_f1(scored, label, prediction, by)
     acc = accuracy(scored, label, prediction, by)
     return (_join_groups(_join_groups(a, f, by), acc, by)

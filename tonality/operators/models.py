@@ -18,6 +18,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 SEED = 42
+# Trees are fitted on about so many labelled rows at most: Spark ML holds a bin
+# of each of the 50,000 features for every row while it grows a tree.
+MAX_TREE_ROWS = 1_000_000
 
 
 def linear_svm(max_iter: int = 100, reg_param: float = 0.1, **params) -> LinearSVC:
@@ -42,6 +45,10 @@ def naive_bayes(smoothing: float = 1.0) -> NaiveBayes:
     return NaiveBayes(featuresCol="features", labelCol="label", modelType="multinomial", smoothing=smoothing)
 
 
+# Learners that take their rows from ``tree_rows``.
+TREES = (DecisionTreeClassifier, RandomForestClassifier)
+
+
 def default_estimators() -> dict:
     """The four compared models with their study settings."""
     return {"svm": linear_svm(), "decision_tree": decision_tree(),
@@ -57,6 +64,12 @@ def scores(model, df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         F.col("prediction").cast("double").alias("prediction"))
 
 
+def tree_rows(train: DataFrame, max_rows: int = MAX_TREE_ROWS, key: str = "review_id") -> DataFrame:
+    """Training rows for a tree: all of them, or a share drawn by the hash of their key that gives about ``max_rows``."""
+    share = max_rows / max(1, train.count())
+    return train if share >= 1 else train.where(F.pmod(F.xxhash64(key), F.lit(1 << 30)) < int(share * (1 << 30)))
+
+
 def fit_all(estimators: Mapping[str, object], train: DataFrame, parallelism: int = 4,
             inputs: Mapping[str, DataFrame] | None = None) -> dict:
     """Fit several estimators on the same cached training rows, a few at a time.

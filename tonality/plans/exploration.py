@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tonality.functions import text as T
 from tonality.functions.columns import NEGATIVE_CODE, POSITIVE_CODE, binary_label, class_name
 from tonality.operators import words as W
+from tonality.operators.lineage import freeze
 from tonality.sources import tables
 
 
@@ -127,6 +128,30 @@ def word_counts_by_sentiment(spark: SparkSession, root: str) -> DataFrame:
     return W.count_words(_class_words(spark, root))
 
 
+def word_counts_by_product_and_sentiment(spark: SparkSession, root: str) -> DataFrame:
+    """Occurrences of every word per product and class: product-level sentiment vocabularies."""
+    keys = ["product_id", "class_name"]
+    rows = W.labelled(_complete(spark, root))
+    return W.count_words(W.review_words(rows, tables.stop_words(spark, root), keep=keys), by=keys)
+
+
+def word_sentiment_log_odds(spark: SparkSession, root: str) -> DataFrame:
+    """How strongly each word speaks for Positive (above 0) or Negative (below 0) reviews.
+
+    The difference of the word's log shares in the two classes, with every
+    count raised by one, so a word that one class lacks stays finite.
+    """
+    n = F.sum(F.when(F.col("class_name") == "Positive", F.col("n")).otherwise(0))
+    m = F.sum(F.when(F.col("class_name") == "Negative", F.col("n")).otherwise(0))
+    words = freeze(word_counts_by_sentiment(spark, root).groupBy("word").agg(n.alias("n_positive"), m.alias("n_negative")))
+    size, positive, negative = words.agg(F.count(F.lit(1)), F.sum("n_positive"), F.sum("n_negative")).first()
+
+    def log_share(count: str, total: int | None):
+        return F.log((F.col(count) + 1.0) / float((total or 0) + size or 1))
+
+    return words.withColumn("log_odds", log_share("n_positive", positive) - log_share("n_negative", negative))
+
+
 def top_words_by_sentiment(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """The ten most frequent words of Positive and of Negative reviews, title and body together."""
     return W.top_k(word_counts_by_sentiment(spark, root), by=["class_name"], k=k).select(

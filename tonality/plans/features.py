@@ -83,10 +83,9 @@ def fit_idf_weights(spark: SparkSession, root: str, num_features: int = FE.NUM_F
 
 def term_document_frequency(spark: SparkSession, root: str, num_features: int = FE.NUM_FEATURES) -> DataFrame:
     """Document and occurrence counts and the bucket of every training term."""
-    from tonality.functions.hashing import bucket_of
     train = model_rows(spark, root).where(F.col("split") == "train")
-    stats = FE.term_statistics(train)
-    return stats.select("term", bucket_of("term", num_features).alias("bucket"), "n_docs", "n_occurrences")
+    return FE.with_bucket(FE.term_statistics(train), num_features=num_features).select(
+        "term", "bucket", "n_docs", "n_occurrences")
 
 
 def hash_bucket_collisions(spark: SparkSession, root: str, num_features: int = FE.NUM_FEATURES) -> DataFrame:

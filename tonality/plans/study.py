@@ -1,6 +1,8 @@
 """The sentiment study: stored splits, model comparison, SVM tuning and scoring.
 
-Stages hand over through stored tables, so each stage can start after a stop:
+Stages hand over through stored tables. A log of finished stages names the
+newest output made from the tables as they are, so each stage can start after a
+stop, in another session too, without repeating the stages before it:
 
 1. ``store_splits``: preprocess complete reviews into model rows and store
    them partitioned by split (a seeded random 60/20/20 draw per row, taken
@@ -33,7 +35,7 @@ from tonality.operators import models as MO
 from tonality.operators.lineage import freeze, pack, run_folder, spread
 from tonality.operators.split import hash_split, random_split
 from tonality.plans.preprocess import model_table
-from tonality.sources import stored, tables
+from tonality.sources import stages, stored, tables
 
 # Stored metric reports, read back with a fixed schema (null metrics are omitted in JSON).
 METRICS_SCHEMA = "auc_pr double, auc_roc double, weighted_f1 double, accuracy double"
@@ -55,9 +57,18 @@ def store_splits(spark: SparkSession, root: str, out: str | None = None, method:
     return out
 
 
+def _reviews_version(spark: SparkSession, root: str) -> str:
+    return stages.input_version(spark, root, ["reviews", "stop_words"])
+
+
+def stored_splits(spark: SparkSession, root: str) -> str:
+    """Folder of the newest stored splits of these tables; they are made now if there are none."""
+    return stages.reuse(spark, "splits", _reviews_version(spark, root), lambda: store_splits(spark, root))
+
+
 def preprocess_and_store_splits(spark: SparkSession, root: str) -> DataFrame:
-    """Stored model rows: text, label, sentiment, class_name and split."""
-    path = store_splits(spark, root)
+    """Stored model rows: text, label, sentiment, class_name and split. Later stages read these instead of earlier ones."""
+    path = stages.renew(spark, "splits", _reviews_version(spark, root), lambda: store_splits(spark, root))
     return stored.read_splits(spark, path).select("text", "label", "sentiment", "class_name", "split")
 
 
@@ -119,16 +130,19 @@ def compare_models(spark: SparkSession, root: str, splits_path: str | None = Non
 
     ``estimators`` maps names to Spark ML classifiers; by default the four
     study models (linear SVM, decision tree, random forest, naive Bayes).
+    Trees are fitted on a bounded number of rows (``tree_rows``).
     """
-    path = splits_path or store_splits(spark, root)
+    path = splits_path or stored_splits(spark, root)
     out = out or run_folder(spark, "comparison")
     prep = prepare(spark, path, names=("train", "validation"))
     # The SVM runs one small job per iteration: give it the rows packed by size.
     packed = pack(prep.splits["train"], ROWS_PER_FIT_PARTITION).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         chosen = estimators or MO.default_estimators()
-        iterative = {n: packed for n, e in chosen.items() if isinstance(e, MO.LinearSVC)}
-        fitted = MO.fit_all(chosen, prep.splits["train"], inputs=iterative)
+        inputs = {n: packed for n, e in chosen.items() if isinstance(e, MO.LinearSVC)}
+        for_trees = MO.tree_rows(prep.splits["train"])
+        inputs |= {n: for_trees for n, e in chosen.items() if isinstance(e, MO.TREES)}
+        fitted = MO.fit_all(chosen, prep.splits["train"], inputs=inputs)
         scored = freeze(_scored(fitted, prep.splits["validation"], "model"))
     finally:
         packed.unpersist()
@@ -140,25 +154,39 @@ def compare_models(spark: SparkSession, root: str, splits_path: str | None = Non
     stored.write_report(metrics, os.path.join(out, "metrics"), partition_by="model")
     stored.write_table(roc, os.path.join(out, "validation_roc_points"))
     stored.write_table(confusion, os.path.join(out, "validation_confusion"))
-    metrics_back = spark.read.schema(METRICS_SCHEMA + ", model string").json(os.path.join(out, "metrics"))
-    return Comparison(metrics_back.select("model", "auc_pr", "auc_roc", "weighted_f1", "accuracy"),
+    return read_comparison(spark, out)
+
+
+def read_comparison(spark: SparkSession, out: str) -> Comparison:
+    """The stored reports of one comparison."""
+    metrics = spark.read.schema(METRICS_SCHEMA + ", model string").json(os.path.join(out, "metrics"))
+    return Comparison(metrics.select("model", "auc_pr", "auc_roc", "weighted_f1", "accuracy"),
                       spark.read.parquet(os.path.join(out, "validation_roc_points")),
                       spark.read.parquet(os.path.join(out, "validation_confusion")), out)
 
 
 def model_comparison_report(spark: SparkSession, root: str) -> DataFrame:
-    """Validation AUC-PR, AUC-ROC, weighted F1 and accuracy of the four models."""
-    return compare_models(spark, root).metrics
+    """Validation AUC-PR, AUC-ROC, weighted F1 and accuracy of the four models, trained anew on the stored splits."""
+    splits = stored_splits(spark, root)
+    folder = stages.renew(spark, "comparison", splits, lambda: compare_models(spark, root, splits).folder)
+    return read_comparison(spark, folder).metrics
+
+
+def last_comparison(spark: SparkSession, root: str) -> Comparison:
+    """The newest comparison on the stored splits; it is made now if there is none."""
+    splits = stored_splits(spark, root)
+    return read_comparison(spark, stages.reuse(
+        spark, "comparison", splits, lambda: compare_models(spark, root, splits).folder))
 
 
 def validation_roc_points_by_model(spark: SparkSession, root: str) -> DataFrame:
     """Validation ROC points of each compared model."""
-    return compare_models(spark, root).roc.select("model", "step", "threshold", "fpr", "tpr")
+    return last_comparison(spark, root).roc.select("model", "step", "threshold", "fpr", "tpr")
 
 
 def validation_confusion_by_model(spark: SparkSession, root: str) -> DataFrame:
     """Validation confusion counts of each compared model, zero cells included."""
-    return compare_models(spark, root).confusion.select("model", "label", "prediction", "n")
+    return last_comparison(spark, root).confusion.select("model", "label", "prediction", "n")
 
 
 def search_svm(spark: SparkSession, root: str, splits_path: str | None = None, out: str | None = None,
@@ -171,9 +199,10 @@ def search_svm(spark: SparkSession, root: str, splits_path: str | None = None, o
     one of its rows can be searched the same way. The candidates are a
     short table, fitted a few at a time; all validation scores are
     evaluated in one grouped job. The best trial has the highest AUC-ROC,
-    the lowest trial_id among ties.
+    the lowest trial_id among ties. The trials' validation ROC points are
+    stored beside the result.
     """
-    path = splits_path or store_splits(spark, root)
+    path = splits_path or stored_splits(spark, root)
     out = out or run_folder(spark, "svm-search")
     params = candidates_table if candidates_table is not None else tables.svm_param_sets(spark, root)
     candidates = {int(r["trial_id"]): r.asDict() for r in params.collect()}
@@ -181,10 +210,13 @@ def search_svm(spark: SparkSession, root: str, splits_path: str | None = None, o
     try:
         estimators = {t: estimator_from_row(p) for t, p in candidates.items()}
         fitted = MO.fit_all(estimators, prep.splits["train"], parallelism=parallelism)
-        scored = freeze(_scored(fitted, prep.splits["validation"], "trial_id"))
+        scored = _scored(fitted, prep.splits["validation"], "trial_id")
+        scored = freeze(scored.withColumn("trial_id", F.col("trial_id").cast("int")))
     finally:
         prep.release()
-    auc = M.auc_roc(scored.withColumn("trial_id", F.col("trial_id").cast("int")), by=["trial_id"])
+    cum = freeze(M.cumulative(scored, by=["trial_id"]))
+    auc = M.areas(scored, by=["trial_id"], cum=cum).select("trial_id", "auc_roc")
+    stored.write_table(M.roc_from_cumulative(cum, by=["trial_id"]), os.path.join(out, "validation_roc_points"))
     trials = MO.mark_best(params.join(auc, "trial_id", "left")).select(*params.columns, "auc_roc", "is_best")
     stored.write_table(trials, os.path.join(out, "trials"))
     result = spark.read.parquet(os.path.join(out, "trials"))
@@ -194,7 +226,27 @@ def search_svm(spark: SparkSession, root: str, splits_path: str | None = None, o
 
 def svm_random_search(spark: SparkSession, root: str) -> DataFrame:
     """Validation AUC-ROC of every candidate SVM setting, the best one marked."""
-    return search_svm(spark, root)
+    return spark.read.parquet(os.path.join(_search_folder(spark, root, stored_splits(spark, root), stages.renew), "trials"))
+
+
+def svm_search_trial_curves(spark: SparkSession, root: str) -> DataFrame:
+    """Validation ROC points of every candidate SVM setting, from the newest search."""
+    folder = _search_folder(spark, root, stored_splits(spark, root))
+    return spark.read.parquet(os.path.join(folder, "validation_roc_points"))
+
+
+def _search_version(spark: SparkSession, root: str, splits: str) -> str:
+    return f"{splits} {stages.input_version(spark, root, ['svm_param_sets'])}"
+
+
+def _search_folder(spark: SparkSession, root: str, splits: str, take=stages.reuse) -> str:
+    """Output of the newest search on these splits and settings, or, with ``stages.renew``, of a new one."""
+    def search() -> str:
+        out = run_folder(spark, "svm-search")
+        search_svm(spark, root, splits_path=splits, out=out)
+        return out
+
+    return take(spark, "svm-search", _search_version(spark, root, splits), search)
 
 
 @dataclass
@@ -208,30 +260,27 @@ class Tuned:
         return PipelineModel.load(self.features_path), LinearSVCModel.load(self.model_path)
 
 
-# Tuned models saved in this process, per application and table folder.
-_saved: dict[tuple[str, str], Tuned] = {}
+def tuned_model(spark: SparkSession, root: str, splits_path: str | None = None) -> Tuned:
+    """The best setting of the newest search, refitted on train only; later calls find the saved model."""
+    path = splits_path or stored_splits(spark, root)
+    search = _search_folder(spark, root, path)
+    out = stages.reuse(spark, "tuned-svm", search, lambda: refit_best(spark, path, search))
+    return Tuned(os.path.join(out, "features"), os.path.join(out, "model"), path, out)
 
 
-def tuned_model(spark: SparkSession, root: str, splits_path: str | None = None, refresh: bool = False) -> Tuned:
-    """Search, refit the best setting on train only and save it; later calls load the saved model."""
-    key = (spark.sparkContext.applicationId, os.path.abspath(root), splits_path or "")
-    if key in _saved and not refresh:
-        return _saved[key]
-    path = splits_path or store_splits(spark, root)
+def refit_best(spark: SparkSession, path: str, search: str) -> str:
+    """Refit the best setting of a stored search on the training split and save it with its features."""
     out = run_folder(spark, "tuned-svm")
-    trials = search_svm(spark, root, splits_path=path, out=os.path.join(out, "search"))
-    best = trials.where("is_best").collect()[0].asDict()
+    best = spark.read.parquet(os.path.join(search, "trials")).where("is_best").first().asDict()
     # Same packing as the search, so the refit repeats the winning trial's fit.
     prep = prepare(spark, path, names=("train",), rows_per_partition=ROWS_PER_FIT_PARTITION)
     try:
         model = MO.svm_from_params(best).fit(prep.splits["train"])
     finally:
         prep.release()
-    tuned = Tuned(os.path.join(out, "features"), os.path.join(out, "model"), path, out)
-    prep.features.write().save(tuned.features_path)
-    model.write().save(tuned.model_path)
-    _saved[key] = tuned
-    return tuned
+    prep.features.write().save(os.path.join(out, "features"))
+    model.write().save(os.path.join(out, "model"))
+    return out
 
 
 def _report(spark: SparkSession, tuned: Tuned, split: str, name: str) -> DataFrame:
@@ -247,7 +296,7 @@ def _report(spark: SparkSession, tuned: Tuned, split: str, name: str) -> DataFra
           .cast("bigint").alias(c)
           for c, l, p in (("n_tp", 1.0, 1.0), ("n_fp", 0.0, 1.0), ("n_tn", 0.0, 0.0), ("n_fn", 1.0, 0.0))])
     report = summary.withColumn("_one", F.lit(1)).join(counts.withColumn("_one", F.lit(1)), "_one").drop("_one")
-    folder = os.path.join(tuned.folder, name)
+    folder = run_folder(spark, name)
     stored.write_report(report, os.path.join(folder, "metrics"))
     stored.write_table(M.roc_from_cumulative(cum), os.path.join(folder, "roc_points"))
     stored.write_table(cells, os.path.join(folder, "confusion"))

@@ -60,11 +60,14 @@ def typed_records(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
                       _null_if_empty(text).alias("text"))
 
 
+def _export_name(df: DataFrame) -> Column:
+    """The export's name: from its folder if exports lie in folders ``file_name=...``, else the file's own."""
+    return F.col("file_name").cast("string") if "file_name" in df.columns else F.col("_metadata.file_name")
+
+
 def read_raw(spark: SparkSession, path: str, **options) -> DataFrame:
-    opts = dict(CSV_OPTIONS)
-    opts.update(options)
-    return (spark.read.schema(RAW_SCHEMA).options(**opts).csv(path)
-            .withColumn("file_name", F.col("_metadata.file_name")))
+    raw = spark.read.schema(RAW_SCHEMA).options(**(CSV_OPTIONS | options)).csv(path)
+    return raw.withColumn("file_name", _export_name(raw))
 
 
 def read_review_csv(spark: SparkSession, path: str, with_file: bool = False, **options) -> DataFrame:
@@ -80,5 +83,5 @@ def complete_records(df: DataFrame) -> DataFrame:
 
 def line_counts(spark: SparkSession, path: str) -> DataFrame:
     """Physical lines (line-feed separated) per export file."""
-    lines = spark.read.option("lineSep", "\n").text(path).select(F.col("_metadata.file_name").alias("file_name"))
-    return lines.groupBy("file_name").agg(F.count(F.lit(1)).alias("n_lines"))
+    lines = spark.read.option("lineSep", "\n").text(path)
+    return lines.select(_export_name(lines).alias("file_name")).groupBy("file_name").agg(F.count(F.lit(1)).alias("n_lines"))
