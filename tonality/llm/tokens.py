@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -12,8 +13,8 @@ from pyspark.sql import DataFrame
 
 from tonality.llm.batches import Memo, steps, text_rows
 
-#: Words encoded in one call, with a special token between them.
-TOGETHER = 500
+#: Words encoded as one text, with a special token between them, and texts encoded in one call.
+TOGETHER, TEXTS = 500, 16
 
 
 class WordTokenizer:
@@ -24,6 +25,7 @@ class WordTokenizer:
     """
 
     def __init__(self, definition: str, limit: int = 120_000) -> None:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks use the cores already
         self.library = tokenizers.Tokenizer.from_str(definition)
         self.memo = Memo(self._encode, limit)
         parts = [self._alone([w])[0] for w in ("a", "b", "'s", "1")]
@@ -32,7 +34,9 @@ class WordTokenizer:
         self.kind = np.dtype("<u2" if self.library.get_vocab_size() <= 1 << 16 else "<u4")
 
     def _alone(self, texts: list[str]) -> list[list[int]]:
-        return [e.ids for e in self.library.encode_batch(texts, add_special_tokens=False)]
+        # In parts, as the library holds far more than the ids until a call's results are dropped.
+        parts = (texts[i : i + TEXTS] for i in range(0, len(texts), TEXTS))
+        return [e.ids for part in parts for e in self.library.encode_batch_fast(part, add_special_tokens=False)]
 
     def _encode(self, words: list[str]) -> list[bytes]:
         if not self.mark or not self.by_word:
