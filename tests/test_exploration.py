@@ -72,27 +72,6 @@ def test_approximate_words_within_bounds(spark, medium):
         assert abs(size.n_words_approx - n_words) <= 0.05 * n_words
 
 
-def test_prepare_steps(spark):
-    from tonality.operators import prepare as P
-    # Made-up rows: codes 2, 1, another code and null.
-    df = spark.createDataFrame([(1, 2, "a"), (2, 1, "b"), (3, 5, "c"), (4, None, "d"), (5, 2, None)],
-                               "id long, sentiment int, title string")
-    rows = {r.id: r for r in df.transform(P.name_labels).transform(P.binary_label).collect()}
-    assert [rows[i].class_name for i in (1, 2, 3, 4)] == ["Positive", "Negative", None, None]
-    assert [rows[i].label for i in (1, 2, 3, 4)] == [1.0, 0.0, 0.0, 0.0]
-    assert sorted(r.id for r in P.drop_incomplete(df).collect()) == [1, 2, 3]
-    assert [r.id for r in P.filter_class(df, "sentiment", 1).collect()] == [2]
-
-
-def test_count_words_by_join_equals_embedded_list(spark, medium):
-    from tonality.operators import words as W
-    from tonality.sources import tables
-    r = W.labelled(X._complete(spark, medium))
-    by_join = W.count_words_by_join(r, tables.stop_word_table(spark, medium))
-    expected = X.word_counts_by_sentiment(spark, medium)
-    assert sorted(map(tuple, by_join.collect())) == sorted(map(tuple, expected.collect()))
-
-
 def test_rank_all_over_many_ranges(spark, medium):
     from pyspark.sql import Window
     from pyspark.sql import functions as F

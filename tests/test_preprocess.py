@@ -66,17 +66,3 @@ def test_vocabulary_and_top_stems(spark, medium):
         ranked = sorted(((-n, s) for (c, s), n in per_class.items() if c == name))[:10]
         assert [(t.stem, t.n) for t in sorted((t for t in top if t.class_name == name), key=lambda t: t.rank)] == \
             [(s, -n) for n, s in ranked]
-
-
-def test_vocabulary_stemming_equals_per_row(spark, small):
-    from tonality.functions import text as T
-    from tonality.operators.stemming import stem_arrays_by_vocabulary
-    stops = list(brute.load(small, "stop_words").word)
-    r = spark.read.parquet(f"{small}/reviews.parquet").select(
-        "review_id", T.kept_tokens("title", stops).alias("t"), T.kept_tokens("body", stops).alias("b"))
-    by_vocab = stem_arrays_by_vocabulary(r, ["t", "b"])
-    from tonality.functions.stemming import stem_tokens
-    expected = collections.Counter((x.review_id, tuple(x.t), tuple(x.b)) for x in r.select(
-        "review_id", stem_tokens("t").alias("t"), stem_tokens("b").alias("b")).collect())
-    got = collections.Counter((x.review_id, tuple(x.t), tuple(x.b)) for x in by_vocab.collect())
-    assert got == expected

@@ -7,7 +7,7 @@ from pyspark.ml.classification import LinearSVCModel
 from pyspark.sql import functions as F
 
 from tonality.operators import models as MO
-from tonality.plans import features, models, study
+from tonality.plans import features, ingest, models, study
 from tonality.sources import stages, stored, tables
 
 
@@ -139,3 +139,18 @@ def test_weights_are_counts_times_training_idf(spark, root):
     rows = features.tfidf_feature_vectors(spark, root).collect()
     assert {r.split for r in rows} == {"train", "validation", "test"}
     assert all(r.weight == pytest.approx(r.tf * idf[r.bucket]) for r in rows)
+
+
+def test_study_of_exports_reports_each_model_on_the_ingested_rows(spark, root, tmp_path):
+    exports, out = str(tmp_path / "exports"), str(tmp_path / "study")
+    rows = tables.complete_reviews(spark, root).select("sentiment", "title", F.col("body").alias("text"))
+    rows.write.csv(exports, header=True, quoteAll=True, escape='"')
+    report = {(r.model, r.split): r for r in study.study_exports(spark, root, exports, out).collect()}
+    compared = ("svm", "decision_tree", "random_forest", "naive_bayes", "tuned_svm")
+    assert set(report) == {(m, "validation") for m in compared} | {("tuned_svm", "test")}
+    splits = stored.read_splits(spark, f"{out}/splits")
+    assert splits.count() == ingest.parse_exports(spark, exports).dropna().count() > 0
+    sizes = {r.split: r["count"] for r in splits.groupBy("split").count().collect()}
+    for (_, split), r in report.items():
+        assert r.n_rows == sizes[split]
+        assert all(0 <= r[c] <= 1 for c in ("auc_pr", "auc_roc", "weighted_f1", "accuracy"))

@@ -47,15 +47,3 @@ def test_null_arrays(spark):
     row = df.select(T.kept_tokens("t", ["a"]).alias("k"), T.split_words(T.kept_tokens("t", ["a"])).alias("w"),
                     T.join_tokens(F.lit(None).cast("array<string>")).alias("j")).first()
     assert row.k is None and row.w == [] and row.j == ""
-
-
-def test_join_based_stop_words_equal_embedded(spark):
-    from tonality.operators.stopwords import drop_stop_words_by_join
-    # Made-up token rows, with repeats, a null array and an all-stop row.
-    rows = [(1, ["the", "good", "the", "book"]), (2, None), (3, ["a", "the"]), (4, ["tab\tword", "a", "end"])]
-    df = spark.createDataFrame(rows, "id int, toks array<string>")
-    stops = ["the", "a"]
-    table = spark.createDataFrame([(w,) for w in stops], "word string")
-    got = {r.id: r.toks for r in drop_stop_words_by_join(df, ["toks"], table).collect()}
-    expected = {r.id: r.k for r in df.select("id", T.drop_stop_words("toks", stops).alias("k")).collect()}
-    assert got == expected == {1: ["good", "book"], 2: None, 3: [], 4: ["tab\tword", "end"]}

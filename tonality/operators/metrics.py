@@ -53,10 +53,6 @@ def score_counts(scored: DataFrame, score: str = "score", label: str = "label",
         F.count(F.when(pos, 1)).alias("pos"), F.count(F.when(~pos | F.col(label).isNull(), 1)).alias("neg"))
 
 
-def class_totals(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    return counts.groupBy(*by).agg(F.sum("pos").alias("P"), F.sum("neg").alias("M"))
-
-
 def cumulative(scored: DataFrame, score: str = "score", label: str = "label",
                by: Sequence[str] = (), rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:
     """Per group and distinct score, descending: step, pos, neg, TP, FP, P and M.

@@ -1,13 +1,11 @@
 """Corpus stemming.
 
-Three shapes of work:
+Two shapes of work:
 
 * per review (``with_stems``): every kept token is replaced by its stem in
   place, a map-only step with no shuffle;
 * per vocabulary (``stem_counts``): token counts are aggregated first, and
-  only the distinct tokens are stemmed, then counts are regrouped by stem;
-* per vocabulary for whole arrays (``stem_arrays_by_vocabulary``): distinct
-  tokens are stemmed once and joined back by position.
+  only the distinct tokens are stemmed, then counts are regrouped by stem.
 """
 
 from __future__ import annotations
@@ -19,7 +17,6 @@ from pyspark.sql import functions as F
 
 from tonality.functions import text as T
 from tonality.functions.stemming import stem_token, stem_tokens
-from tonality.operators.lineage import freeze
 
 
 def with_stems(df: DataFrame, stop_words: Sequence[str], title="title", body="body",
@@ -49,25 +46,3 @@ def stem_counts(token_counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     stems = vocabulary_stems(token_counts)
     pieces = stems.select(*by, F.explode(F.array_remove(F.split("stem", T.WS_RUN), "")).alias("stem"), "n")
     return pieces.groupBy(*by, "stem").agg(F.sum("n").alias("n"))
-
-
-def stem_arrays_by_vocabulary(df: DataFrame, arrays: Sequence[str]) -> DataFrame:
-    """Replace every token of the array columns by its stem, stemming each distinct token once.
-
-    Rows are checkpointed and numbered; tokens are exploded with their
-    positions, the distinct vocabulary is stemmed, joined back on the token
-    and regrouped per row in position order. Python then runs once per
-    distinct token, at the price of two shuffles of the token occurrences;
-    ``with_stems`` is the shuffle-free alternative. Null arrays become [].
-    """
-    rows = freeze(df.withColumn("_row", F.monotonically_increasing_id()))
-    out = rows
-    for a in arrays:
-        tokens = rows.select("_row", F.posexplode(a).alias("_pos", "token"))
-        vocab = tokens.select("token").distinct().withColumn("_stem", stem_token("token"))
-        stemmed = tokens.join(vocab, "token")
-        regrouped = stemmed.groupBy("_row").agg(
-            F.transform(F.array_sort(F.collect_list(F.struct("_pos", "_stem"))), lambda s: s["_stem"]).alias("_s"))
-        out = (out.join(regrouped, "_row", "left")
-                  .withColumn(a, F.coalesce("_s", F.array().cast("array<string>"))).drop("_s"))
-    return out.drop("_row")

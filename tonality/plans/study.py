@@ -29,11 +29,14 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tonality.functions.columns import class_name
 from tonality.operators import features as FE
 from tonality.operators import metrics as M
 from tonality.operators import models as MO
+from tonality.operators import words as W
 from tonality.operators.lineage import freeze, pack, run_folder, spread
 from tonality.operators.split import hash_split, random_split
+from tonality.plans import ingest
 from tonality.plans.preprocess import model_table
 from tonality.sources import stages, stored, tables
 
@@ -42,15 +45,17 @@ METRICS_SCHEMA = "auc_pr double, auc_roc double, weighted_f1 double, accuracy do
 
 
 def store_splits(spark: SparkSession, root: str, out: str | None = None, method: str = "random",
-                 seed: int = 42) -> str:
+                 seed: int = 42, reviews: DataFrame | None = None) -> str:
     """Preprocess complete reviews and store train, validation and test; returns the folder.
 
+    ``reviews`` default to the review store's.
+
     ``method="random"`` draws each row's split with a seeded uniform number
     (copies of a review may land in different splits); ``"hash"`` derives it
     from review_id, so copies stay together and runs agree row for row.
     """
     out = out or run_folder(spark, "splits")
-    reviews = tables.reviews(spark, root)
+    reviews = tables.reviews(spark, root) if reviews is None else reviews
     split = random_split(seed) if method == "random" else hash_split("review_id", seed)
     rows = model_table(reviews.withColumn("split", split), tables.stop_words(spark, root), carry=("split",))
     stored.write_splits(rows, out)
@@ -346,32 +351,43 @@ def score_pending_reviews(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
-def full_study(spark: SparkSession, root: str, exports: str) -> DataFrame:
-    """The whole study in one submission, every stage stored under one run folder.
+def as_reviews(records: DataFrame) -> DataFrame:
+    """Ingested export records as reviews; a hash of the text stands in for the key that exports lack."""
+    return records.select(F.xxhash64("title", "text").alias("review_id"), "sentiment", "title", F.col("text").alias("body"))
+
 
-    Ingests the CSV exports, stores the class distribution and top words,
-    preprocesses and stores the splits, compares the four models, tunes the
-    SVM, reports it on validation and test and scores the pending reviews.
-    Returns one row per reported model and split.
+def study_exports(spark: SparkSession, root: str, exports: str, out: str | None = None) -> DataFrame:
+    """The study on raw CSV exports, with no other review data: one row per reported model and split.
+
+    Ingests the exports of one folder, stores their class distribution and top
+    words, splits them, compares the four models on validation, tunes the SVM
+    and reports it on validation and test. ``root`` holds the stop words and
+    the candidate settings. Every stage is stored under ``out``.
     """
-    from tonality.plans import exploration, ingest
-    out = run_folder(spark, "study")
-    ingested = ingest.ingest_exports(spark, exports, os.path.join(out, "ingested_reviews"))
-    stored.write_report(exploration.sentiment_distribution(spark, root), os.path.join(out, "class_distribution"))
-    stored.write_report(exploration.top_words_by_sentiment(spark, root), os.path.join(out, "top_words"))
-    path = store_splits(spark, root, os.path.join(out, "splits"))
-    comparison = compare_models(spark, root, splits_path=path, out=os.path.join(out, "comparison"))
+    out = out or run_folder(spark, "study")
+    reviews = as_reviews(ingest.ingest_exports(spark, exports, os.path.join(out, "ingested_reviews")))
+    classes = reviews.groupBy(class_name("sentiment").alias("class_name")).agg(F.count(F.lit(1)).alias("n_reviews"))
+    stored.write_report(classes, os.path.join(out, "class_distribution"))
+    words = W.count_words(W.review_words(W.labelled(reviews), tables.stop_words(spark, root)))
+    stored.write_report(W.top_k(words, by=["class_name"]), os.path.join(out, "top_words"))
+    path = store_splits(spark, root, os.path.join(out, "splits"), reviews=reviews)
+    compared = compare_models(spark, root, splits_path=path, out=os.path.join(out, "comparison"))
     tuned = tuned_model(spark, root, splits_path=path)
-    valid = _report(spark, tuned, "validation", "validation-report")
-    test = _report(spark, tuned, "test", "test-report")
-    preds = score_reviews(spark, tuned, tables.pending_reviews(spark, root), tables.stop_words(spark, root))
-    stored.write_table(preds, os.path.join(out, "pending_predictions"))
-    cols = ["auc_pr", "auc_roc", "weighted_f1", "accuracy"]
-    rows = (comparison.metrics.select(F.lit("model_comparison").alias("stage"), "model",
-                                      F.lit("validation").alias("split"), *cols)
-            .unionByName(valid.select(F.lit("tuned_svm").alias("stage"), F.lit("svm").alias("model"),
-                                      F.lit("validation").alias("split"), *cols))
-            .unionByName(test.select(F.lit("tuned_svm").alias("stage"), F.lit("svm").alias("model"),
-                                     F.lit("test").alias("split"), *cols)))
-    stored.write_table(rows.withColumn("n_ingested", F.lit(ingested.count())), os.path.join(out, "summary"))
+    metrics = ["n_rows", "auc_pr", "auc_roc", "weighted_f1", "accuracy"]
+    n_rows = compared.confusion.groupBy("model").agg(F.sum("n").alias("n_rows"))
+    report = compared.metrics.join(n_rows, "model").select("model", F.lit("validation").alias("split"), *metrics)
+    for split in ("validation", "test"):
+        found = _report(spark, tuned, split, f"{split}-report").withColumn("n_rows", F.expr("n_tp + n_fp + n_tn + n_fn"))
+        report = report.unionByName(found.select(F.lit("tuned_svm").alias("model"), F.lit(split).alias("split"), *metrics))
+    stored.write_table(report, os.path.join(out, "summary"))
     return spark.read.parquet(os.path.join(out, "summary"))
+
+
+def full_study(spark: SparkSession, root: str, exports: str) -> DataFrame:
+    """The study on raw CSV exports, whose tuned SVM then predicts the pending reviews, in one submission."""
+    out = run_folder(spark, "study")
+    report = study_exports(spark, root, exports, out)
+    tuned = tuned_model(spark, root, splits_path=os.path.join(out, "splits"))
+    predicted = score_reviews(spark, tuned, tables.pending_reviews(spark, root), tables.stop_words(spark, root))
+    stored.write_table(predicted, os.path.join(out, "pending_predictions"))
+    return report
