@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import json
 import os
+import re
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -16,12 +18,17 @@ from tonality.llm.batches import Memo, steps, text_rows
 #: Words encoded as one text, with a special token between them, and texts encoded in one call.
 TOGETHER, TEXTS = 500, 16
 
+#: Letters, and what follows them from a sign or digit on.
+_LETTERS = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-@\[-`{-~].*)?", re.DOTALL)
+
 
 class WordTokenizer:
     """Encodes texts as the library does without special tokens added, remembering words.
 
     Words are looked up where blanks give no ids of their own and only part
-    words; with other tokenizers, the whole text counts as one word.
+    words; with other tokenizers, the whole text counts as one word. Where the
+    vocabulary marks the ends of words, letters are looked up apart from the
+    signs behind them.
     """
 
     def __init__(self, definition: str, limit: int = 120_000) -> None:
@@ -32,6 +39,12 @@ class WordTokenizer:
         self.by_word = self._alone([" a b \n's  1 "])[0] == [i for p in parts for i in p]
         self.mark = next((str(t) for t in self.library.get_added_tokens_decoder().values() if t.special and self._alone([str(t)])[0] == [self.library.token_to_id(str(t))]), None)
         self.kind = np.dtype("<u2" if self.library.get_vocab_size() <= 1 << 16 else "<u4")
+        suffix, apart = json.loads(definition)["model"].get("end_of_word_suffix"), self._alone(["ab,'s", "ab", ",'s"])
+        self.by_part = bool(self.by_word and self.mark and suffix and apart[0] == apart[1] + apart[2])
+        if self.by_part:
+            self.last = np.zeros(self.library.get_vocab_size(), bool)
+            self.last[[i for token, i in self.library.get_vocab().items() if token.endswith(suffix)]] = True
+            self.letters = Memo(self._encode_letters, limit)
 
     def _alone(self, texts: list[str]) -> list[list[int]]:
         # In parts, as the library holds far more than the ids until a call's results are dropped.
@@ -39,6 +52,23 @@ class WordTokenizer:
         return [e.ids for part in parts for e in self.library.encode_batch_fast(part, add_special_tokens=False)]
 
     def _encode(self, words: list[str]) -> list[bytes]:
+        if not self.by_part:
+            return self._encode_apart(words)
+        parts = [(m[1], m[2] or "") if (m := _LETTERS.fullmatch(w)) else ("", w) for w in words]
+        letters, others = {a for a, _ in parts} - {""}, list({b for _, b in parts} - {""})
+        known = self.letters.of(letters) | dict(zip(others, self._encode_apart(others))) | {"": b""}
+        return [known[a] + known[b] for a, b in parts]
+
+    def _encode_letters(self, words: list[str]) -> list[bytes]:
+        groups, out = [words[i : i + TOGETHER] for i in range(0, len(words), TOGETHER)], []
+        for group, ids in zip(groups, self._alone([" ".join(g) for g in groups])):
+            ids = np.array(ids, self.kind)
+            ends = ((np.flatnonzero(self.last[ids]) + 1) * self.kind.itemsize).tolist()
+            flat = ids.tobytes()
+            out += [flat[a:b] for a, b in zip([0, *ends], ends)] if len(ends) == len(group) else self._encode_apart(group)
+        return out
+
+    def _encode_apart(self, words: list[str]) -> list[bytes]:
         if not self.mark or not self.by_word:
             return [np.array(ids, self.kind).tobytes() for ids in self._alone(words)]
         groups = [words[i : i + TOGETHER] for i in range(0, len(words), TOGETHER)]
