@@ -143,7 +143,21 @@ def test_tokenizers_that_keep_blanks_get_whole_texts():
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")) as f:
         own = tokens.WordTokenizer(f.read())
     text = " two  words\nand more "
-    assert not own.by_word and np.frombuffer(own.encode([text])[0], own.kind).tolist() == own.library.encode(text, add_special_tokens=False).ids
+    assert not own.by_word and own.encode([text])[0].tolist() == own.library.encode(text, add_special_tokens=False).ids
+
+
+def test_words_are_encoded_as_the_library_does(monkeypatch):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")) as f:
+        own = tokens.WordTokenizer(f.read())
+    r = random.Random(8)
+    texts = ["".join(r.choice("abABéÉß×÷'st\u0301 \n\t1,日") for _ in range(r.randint(0, 60))) for _ in range(300)]
+    texts += ["", " ", "<|ENDOFTEXT|> x<|endoftext|>Y", "It's IT'S", "a" * 3000, prose(4, 400)]
+    for known in (tokens.KNOWN, 10):  # words are forgotten beyond so many
+        monkeypatch.setattr(tokens, "KNOWN", known)
+        for part in (texts[:150], texts[150:], texts[:3], []):
+            ids, n = own.encode(part)
+            expected = [own.library.encode(t, add_special_tokens=False).ids for t in part]
+            assert n.tolist() == list(map(len, expected)) and ids.tolist() == [i for e in expected for i in e]
 
 
 def test_probabilities_after_a_context_sum_to_one(spark):

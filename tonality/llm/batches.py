@@ -82,3 +82,9 @@ def powers(base: int, n: int) -> np.ndarray:
     out = np.full(n, base & _MASK, np.uint64)
     out[:1] = 1
     return np.multiply.accumulate(out)
+
+
+def spans(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The places starts[0], starts[0] + 1 ... of each span, one after another."""
+    ends = np.cumsum(sizes)
+    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - (ends - sizes), sizes)

@@ -1,4 +1,4 @@
-"""Corpus jobs over a folder of tables: `documents`, `labels` and `benchmark`.
+"""Corpus jobs over a folder of tables: `documents`, `labels`, `benchmark` and `embeddings`.
 
 Each takes (spark, folder) and applies one operator to the whole table.
 """
@@ -14,12 +14,15 @@ from tonality.llm.batches import sized
 from tonality.llm.decontaminate import find_benchmark_passages, is_contaminated
 from tonality.llm.huffman import read_token_files, write_token_files
 from tonality.llm.language_id import fit_languages, identify_language
+from tonality.llm.lexical_search import rank_documents
 from tonality.llm.near_duplicates import near_duplicates
+from tonality.llm.packing import pack_documents
 from tonality.llm.perplexity import judge_perplexity
 from tonality.llm.pieces import encode_pieces
 from tonality.llm.repetition import judge_repetition
 from tonality.llm.token_lengths import at_every_length, length_histogram, with_suffix_sums
 from tonality.llm.toxicity import fit_toxicity, score_toxicity
+from tonality.llm.whitening import whiten
 from tonality.operators.lineage import run_folder
 from tonality.sources.tables import read_table
 
@@ -101,3 +104,23 @@ def document_token_lengths(spark: SparkSession, root: str, tokenizers: str | Non
     """For each encoded length of a document: how many have it, and what a context of that length holds of the whole table."""
     histogram = length_histogram(read_table(spark, root, "documents"), _tokenizer_file(tokenizers, "word_bpe_49k.json").decode())
     return at_every_length(with_suffix_sums(histogram))
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding's first 32 whitened components, one per row, with their shares of the variance."""
+    found = whiten(read_table(spark, root, "embeddings"), components=32)
+    by_component = found.select("vec_id", "n", "deviation", "explained", "identity_error", F.posexplode("whitened").alias("at", "whitened"))
+    return by_component.select(
+        "vec_id", (F.col("at") + 1).alias("component"), "n", "deviation", "whitened", F.get("explained", F.col("at")).alias("explained"), "identity_error"
+    )
+
+
+def documents_for_benchmark_items(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 documents whose terms match each benchmark item best."""
+    return rank_documents(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"), k=20)
+
+
+def packed_documents(spark: SparkSession, root: str, tokenizers: str | None = None, end_id: int = 0, size: int = 2048) -> DataFrame:
+    """Every document's place in training sequences of 2048 tokens: its pieces, their checksums, sequences and offsets."""
+    found = pack_documents(read_table(spark, root, "documents"), _tokenizer_file(tokenizers, "word_bpe_49k.json").decode(), end_id, size)
+    return found.select("doc_id", "piece", "start", (F.octet_length("ids") / 4).cast("long").alias("length"), F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")

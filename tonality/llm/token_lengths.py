@@ -23,8 +23,7 @@ def length_histogram(docs: DataFrame, definition: str, text_col: str = "text") -
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = WordTokenizer(definition)
         for batch in steps(batches):
-            lengths = [len(x) // tokenizer.kind.itemsize for x in tokenizer.encode(batch.column("text").to_pylist())]
-            n_tokens, n_docs = np.unique(np.array(lengths, np.int64), return_counts=True)
+            n_tokens, n_docs = np.unique(tokenizer.encode(batch.column("text").to_pylist())[1], return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(n_tokens), pa.array(n_docs, pa.int64())], names=["n_tokens", "n_docs"])
 
     rows = docs.select(F.coalesce(docs[text_col], F.lit("")).alias("text"))
