@@ -133,9 +133,9 @@ def tables(spark, tmp_path_factory):
     """A folder with small tables of made-up documents, items and vectors."""
     root = str(tmp_path_factory.mktemp("tables"))
     r = np.random.default_rng(2)
-    docs = [(i, prose(i, 30 + 90 * i)) for i in range(40)] + [(40, None), (41, "")]
+    docs = [(i, prose(i, 30 + 90 * i) + f" only{i}") for i in range(40)] + [(40, None), (41, "")]
     spark.createDataFrame(docs, "doc_id long, text string").write.parquet(f"{root}/documents.parquet")
-    spark.createDataFrame([("q", prose(3, 20))], "item_id string, text string").write.parquet(f"{root}/benchmark.parquet")
+    spark.createDataFrame([("q", prose(3, 20) + " only3")], "item_id string, text string").write.parquet(f"{root}/benchmark.parquet")
     spark.createDataFrame([(i, v) for i, v in enumerate(r.normal(size=(90, 40)).tolist())], "vec_id long, embedding array<float>").write.parquet(f"{root}/embeddings.parquet")
     return root
 
