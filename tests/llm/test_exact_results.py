@@ -78,6 +78,13 @@ def test_benchmark_windows_match_a_scan(spark):
         assert (found[i]["n_words"], found[i]["n_hit"], found[i]["items"]) == (len(words), len(hit), sorted(of))
 
 
+def test_passages_in_long_runs_of_one_word(spark):
+    docs = frame(spark, ["ka " * 100_000, "ka " * 39 + "ro", "ka ro " * 3000])
+    items = spark.createDataFrame([("a", "ka " * 40), ("b", "ka ka ro"), ("c", "ro")], "item_id string, text string")
+    found = {r["doc_id"]: (r["n_words"], r["n_hit"], r["items"]) for r in decontaminate.find_benchmark_passages(docs, items).collect()}
+    assert found == {0: (100_000, 100_000, ["a"]), 1: (40, 40, ["a", "b", "c"]), 2: (6000, 3000, ["c"])}
+
+
 def test_repetition_counts_match_a_scan(spark):
     line = prose(1, 12)
     texts = [prose(2, 80), "\n".join([line, prose(3, 60), line, " ", "", line]), "a b " * 40, "a b c a b c d", "x # y $$ |"]

@@ -71,6 +71,6 @@ def test_texts_without_words_belong_to_no_group(spark):
 
 
 def test_language_is_undetermined_without_letters(spark):
-    docs = odd_rows(spark)
+    docs = odd_rows(spark).select("doc_id", "text").union(spark.createDataFrame([(20, "² ½ ① 5")], "doc_id long, text string"))
     found = {r["doc_id"]: r["lang_pred"] for r in language_id.identify_language(docs, {"xx": prose(1, 50).encode()}).collect()}
-    assert [found[i] for i in (1, 2, 3, 8)] == ["und"] * 4 and found[5] == "xx"
+    assert [found[i] for i in (1, 2, 3, 8, 20)] == ["und"] * 5 and found[5] == "xx"

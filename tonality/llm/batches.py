@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import ctypes
+import gc
 from collections.abc import Callable, Iterable, Iterator
+from functools import wraps
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +19,13 @@ STEP_BYTES = 2 << 20
 #: Rows of keys or numbers that a join may send to every executor.
 BROADCAST_ROWS = 2_000_000
 
+#: Bytes of text that are hashed at a time.
+HASHED_BYTES = 1 << 18
+
+#: The base of rolling hashes, and its inverse in 64-bit arithmetic.
+BASE = 0x9E3779B97F4A7C15
+INVERSE = pow(BASE, -1, 1 << 64)
+
 _MASK = (1 << 64) - 1
 
 
@@ -24,9 +34,14 @@ def text_rows(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", *mo
     return df.select(df[id_col].alias("doc_id"), F.coalesce(df[text_col], F.lit("")).alias("text"), *more)
 
 
-def sized(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """`df`, whose rows must be narrow, marked for a broadcast if it has `max_rows` at most; a larger one is shuffled."""
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+def sized(df: DataFrame, max_rows: int = BROADCAST_ROWS, entries: Column | None = None) -> DataFrame:
+    """`df` marked for a broadcast if it has `max_rows` at most; a larger one is shuffled.
+
+    Rows must be narrow, or `entries` tell for how many narrow ones each counts.
+    """
+    few = df.limit(max_rows + 1)
+    n = few.count() if entries is None else few.agg(F.sum(1 + entries)).first()[0] or 0
+    return F.broadcast(df) if n <= max_rows else df
 
 
 def steps(batches: Iterable[pa.RecordBatch], limit: int = STEP_BYTES, column: str = "text") -> Iterator[pa.RecordBatch]:
@@ -88,3 +103,47 @@ def spans(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """The places starts[0], starts[0] + 1 ... of each span, one after another."""
     ends = np.cumsum(sizes)
     return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - (ends - sizes), sizes)
+
+
+def runs(inside: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the runs of true values begin and end."""
+    edges = np.flatnonzero(np.diff(inside.astype(np.int8), prepend=0, append=0))
+    return edges[::2], edges[1::2]
+
+
+_BYTES = mix(np.arange(1, 257))
+
+
+def run_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each run of bytes, worked out for about `HASHED_BYTES` bytes at a time."""
+    out = np.zeros(len(starts), np.uint64)
+    if not len(starts):
+        return out
+    parts = np.searchsorted(starts, np.arange(0, len(data) + HASHED_BYTES, HASHED_BYTES)).tolist()
+    parts = [(a, b, starts[a], ends[b - 1]) for a, b in zip(parts, parts[1:]) if a < b]
+    most = max(int(last - first) for _, _, first, last in parts)
+    up, back = powers(BASE, most), powers(INVERSE, most)
+    for a, b, first, last in parts:
+        total = np.zeros(last - first + 1, np.uint64)
+        np.cumsum(_BYTES[data[first:last]] * up[: last - first], out=total[1:])
+        out[a:b] = (total[ends[a:b] - first] - total[starts[a:b] - first]) * back[starts[a:b] - first]
+    return mix(out)
+
+
+def release() -> None:
+    """Give free memory back to the system, as Spark keeps a worker's process for later tasks."""
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)
+
+
+def task(work: Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """An Arrow function that releases its memory when a task ends."""
+
+    @wraps(work)
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from work(batches)
+        release()
+
+    return run

@@ -3,7 +3,7 @@
 Every run of `GRAM` words has a hash, and of each `SPAN` neighbouring runs the
 one with the least hash is a fingerprint. So any passage of `WINDOW` words that
 a document and a benchmark item share gives both a common fingerprint. Hits are
-extended along the item, word by word, to the stretches that really are equal.
+extended to the whole windows around them, which count where an item has them too.
 Only DataFrame functions are used.
 """
 
@@ -49,22 +49,14 @@ def _fingerprints(gram: int, span: int) -> Column:
     return F.coalesce(marks, F.array().cast("array<long>"))
 
 
-def _placed(rows: DataFrame, *keys: str) -> DataFrame:
-    """A row for each of `fingerprints`: the keys, the hash as `mark`, and the place as `at`."""
-    marks = rows.select(*keys, F.explode("fingerprints").alias("m"))
-    return marks.select(*keys, F.shiftright("m", PLACE_BITS).alias("mark"), F.col("m").bitwiseAND(F.lit((1 << PLACE_BITS) - 1)).cast("int").alias("at"))
+def _hash_of(value: Column) -> Column:
+    """128 bits that tell different values apart."""
+    return F.struct(F.xxhash64(value).alias("a"), F.xxhash64(F.lit(1), value).alias("b"))
 
 
-def _equal_words() -> Column:
-    """Places of the document's words that lie in a window of the item, when its first word is laid at place `shift`."""
-    first = F.greatest(F.lit(0), -F.col("shift"))
-    last = F.least(F.size("item_words"), F.size("words") - F.col("shift")) - 1
-    same = F.array_join(F.transform(F.sequence(first, last), lambda j: F.when(F.get("item_words", j) == F.get("words", j + F.col("shift")), "1").otherwise("0")), "")
-    window = F.least(F.lit(WINDOW), F.size("item_words"))
-    full = F.expr("repeat('1', least(%d, size(item_words)))" % WINDOW)
-    starts = lambda s: F.when(F.length(s) >= window, F.filter(F.sequence(F.lit(0), F.length(s) - window), lambda i: F.substring(s, i + 1, window) == full))
-    found = F.element_at(F.transform(F.array(same), starts), 1)
-    return F.array_distinct(F.flatten(F.transform(found, lambda i: F.sequence(i + first + F.col("shift"), i + first + F.col("shift") + window - 1))))
+def _windows(starts: Column, window: Column) -> Column:
+    """Of the column `words`: each window that begins at one of `starts`, as its start, size and hash."""
+    return F.transform(starts, lambda i: F.struct(i.alias("start"), window.alias("window"), _hash_of(F.slice("words", i + 1, window)).alias("hash")))
 
 
 def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
@@ -72,25 +64,42 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, id_col: str =
 
     A window is 13 words of an item in a row, or all words of a shorter one.
     Null and empty texts have no words and hit nothing; items without a key
-    count as hits, but aren't in `items`. Rows of `docs` with the same key share
-    their hits.
+    count as hits, but aren't in `items`. Hits belong to texts, so repeated rows,
+    and rows without a key, have their own text's. The work grows with the
+    length of the texts, also where one word is repeated throughout.
     """
-    items = benchmark.select(benchmark[item_col].cast("string").alias("item_id"), words_of(benchmark[item_text_col]).alias("item_words"))
-    items = freeze(items.where(F.size("item_words") > 0).withColumn("item", F.monotonically_increasing_id()))
-    short = [r["n"] for r in items.select(F.size("item_words").alias("n")).where(F.col("n") < WINDOW).distinct().collect()]
-    kinds = [(GRAM, SPAN, F.size("words") >= WINDOW), *((n, 1, F.size("words") == n) for n in sorted(short))]
-    of_items = reduce(DataFrame.union, (items.select("item", F.col("item_words").alias("words")).where(which).select("item", _fingerprints(gram, span).alias("fingerprints")) for gram, span, which in kinds))
-    of_items = sized(freeze(_placed(of_items, "item").withColumnRenamed("at", "item_at")))
-
-    split = docs.select(docs[id_col].alias("doc_id"), words_of(docs[text_col]).alias("words"))
-    marks = F.concat(*(_fingerprints(gram, span) for gram, span, _ in kinds))
-    marked = freeze(split.select("doc_id", F.size("words").alias("n_words"), marks.alias("fingerprints")))
-    laid = _placed(marked, "doc_id").join(of_items, "mark").select("doc_id", "item", (F.col("at") - F.col("item_at")).alias("shift")).distinct()
-    laid = sized(freeze(laid))
-
-    found = split.join(laid, "doc_id").join(sized(items), "item").select("doc_id", "item_id", _equal_words().alias("places")).where(F.size("places") > 0)
-    hits = found.groupBy("doc_id").agg(F.size(F.array_distinct(F.flatten(F.collect_list("places")))).alias("n_hit"), F.sort_array(F.collect_set("item_id")).alias("items"))
-    return marked.drop("fingerprints").join(hits, "doc_id", "left").select(
+    items = benchmark.select(benchmark[item_col].cast("string").alias("item_id"), words_of(benchmark[item_text_col]).alias("words"))
+    items = freeze(items.where(F.size("words") > 0))
+    n = F.size("words")
+    short = sorted(r["n"] for r in items.select(n.alias("n")).where(F.col("n") < WINDOW).distinct().collect())
+    kinds = [(GRAM, SPAN, WINDOW, n >= WINDOW), *((k, 1, k, n == k) for k in short)]
+    marks = reduce(DataFrame.union, (items.where(which).select(F.explode(_fingerprints(gram, span)).alias("m")) for gram, span, _, which in kinds))
+    marks = sized(freeze(marks.select(F.shiftright("m", PLACE_BITS).alias("mark")).distinct()))
+    of_items = F.explode(_windows(F.sequence(F.lit(0), n - F.least(n, F.lit(WINDOW))), F.least(n, F.lit(WINDOW)))).alias("w")
+    of_items = sized(freeze(items.select("item_id", of_items).select("item_id", "w.window", "w.hash").distinct()))
+
+    texts = docs.select(docs[id_col].alias("doc_id"), _hash_of(F.coalesce(docs[text_col], F.lit(""))).alias("of"), words_of(docs[text_col]).alias("words"))
+    found = F.concat(*(F.transform(_fingerprints(gram, span), lambda m: F.struct(F.lit(window).alias("window"), m.alias("m"))) for gram, span, window, _ in kinds))
+    marked = freeze(texts.select("doc_id", "of", n.alias("n_words"), found.alias("fingerprints")))
+    places = marked.select("of", F.explode("fingerprints").alias("f")).select(
+        "of", "f.window", F.shiftright("f.m", PLACE_BITS).alias("mark"), F.col("f.m").bitwiseAND(F.lit((1 << PLACE_BITS) - 1)).cast("int").alias("at")
+    )
+    near = places.join(marks, "mark", "left_semi").groupBy("of", "window").agg(F.collect_set("at").alias("places"))
+    near = near.groupBy("of").agg(F.collect_list(F.struct("window", "places")).alias("near"), F.sum(F.size("places")).alias("n"))
+    near = sized(freeze(near), entries=F.col("n")).drop("n")
+
+    # Every window of an item that a text holds has one of the text's marks in it, so it begins at the mark or shortly before.
+    def around(found: Column) -> Column:
+        window = found["window"]
+        before = F.when(window == WINDOW, SPAN - 1).otherwise(0)
+        first = lambda at: F.sequence(F.greatest(F.lit(0), at - before), F.least(at, n - window))
+        return _windows(F.array_distinct(F.flatten(F.transform(F.filter(found["places"], lambda at: F.greatest(F.lit(0), at - before) <= n - window), first))), window)
+
+    windows = texts.select("of", "words").join(near, "of").select("of", F.explode(F.flatten(F.transform("near", around))).alias("w"))
+    extended = windows.select("of", "w.start", "w.window", "w.hash").join(of_items, ["window", "hash"])
+    covered = F.array_distinct(F.flatten(F.transform(F.collect_set(F.struct("start", "window")), lambda w: F.sequence(w["start"], w["start"] + w["window"] - 1))))
+    hits = extended.groupBy("of").agg(F.size(covered).alias("n_hit"), F.sort_array(F.collect_set("item_id")).alias("items"))
+    return marked.drop("fingerprints").join(sized(freeze(hits), entries=F.size("items")), "of", "left").select(
         "doc_id", F.col("n_words").cast("long").alias("n_words"), F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"), F.coalesce("items", F.array().cast("array<string>")).alias("items")
     )
 

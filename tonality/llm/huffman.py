@@ -18,6 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tonality.llm.batches import task
 from tonality.llm.tokens import encode_texts, id_kind, unpack
 from tonality.operators.lineage import run_folder
 
@@ -98,6 +99,7 @@ class Code:
 def _count_ids(tokens: DataFrame, kind: str) -> tuple[np.ndarray, np.ndarray]:
     """The ids that occur and how often: at most the vocabulary reaches the driver."""
 
+    @task
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, np.int64)
         for batch in batches:
@@ -126,6 +128,7 @@ def write_token_files(docs: DataFrame, definition: str, end_id: int, folder: str
     lengths = code_lengths(counts)
     spark.createDataFrame(list(zip(ids.tolist(), lengths.tolist())), "id long, length long").coalesce(1).write.parquet(os.path.join(folder, "code"))
 
+    @task
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         code, shard, before = Code(ids, lengths), TaskContext.get().partitionId(), 0
         keys, parts, size = [], [], 0
@@ -161,6 +164,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     for r in blocks.groupBy("shard").agg(F.max(F.col("first") + size).alias("n")).orderBy("shard").collect():
         before[r["shard"]], total = total, total + r["n"]
 
+    @task
     def decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = Code(*code)
         for batch in batches:

@@ -1,6 +1,6 @@
 """Language identification by compression.
 
-Each language has a raw-content zstandard dictionary: slices of its training
+Each language has a raw-content zstandard dictionary: some of its training
 texts. A text is cut into windows, the windows are compressed with every
 dictionary, and the language with the smallest sum of sizes is taken. Windows
 keep a long text from becoming its own dictionary, so all of it counts.
@@ -15,11 +15,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tonality.llm.batches import steps, text_rows
+from tonality.llm.batches import steps, task, text_rows
 from tonality.llm.compression import WORD, Sizer
 
-#: Documents and characters of each that a language's dictionary is made of, at most.
-SAMPLES, SAMPLE_CHARS = 100, 600
+#: Texts that a language's dictionary is made of, at most.
+FIT_ROWS = 40
 WINDOW_BYTES = 1_000
 LEVEL = 5
 #: The second-best size over the best, less 1, from which a choice is certain; below `MIN_MARGIN` it is rejected.
@@ -28,22 +28,22 @@ SURE_MARGIN, MIN_MARGIN = 0.10, 0.01
 
 def plain(text: str) -> bytes:
     """The words of a text in lower case, without digits and symbols."""
-    return " ".join(WORD.findall(text.lower())).encode()
+    words = (w if w.isalpha() else "".join(filter(str.isalpha, w)) for w in WORD.findall(text.lower()))
+    return " ".join(filter(None, words)).encode()
 
 
-def fit_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang") -> dict[str, bytes]:
-    """A dictionary for each non-null value of `lang_col`, from a slice in the middle of up to `SAMPLES` texts.
+def fit_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", max_rows: int = FIT_ROWS) -> dict[str, bytes]:
+    """A dictionary for each non-null value of `lang_col`: whole texts, up to `max_rows` of each language.
 
     A hash of the text picks them. Languages whose texts hold no letter get none.
     """
-    text, at = F.col("text"), F.greatest(F.lit(1), (F.length("text") / 2 - SAMPLE_CHARS / 2).cast("int"))
     rows = labelled.select(labelled[text_col].alias("text"), labelled[lang_col].cast("string").alias("lang")).where("text is not null and lang is not null")
-    picked = rows.select("lang", F.substring(text, at, F.lit(SAMPLE_CHARS)).alias("slice"), F.xxhash64("text").alias("h"))
-    by_hash = Window.partitionBy("lang").orderBy("h", "slice")
-    picked = picked.withColumn("n", F.row_number().over(by_hash)).where(F.col("n") <= SAMPLES)
+    by_hash = Window.partitionBy("lang").orderBy("h")
+    hashes = rows.select("lang", F.xxhash64("text").alias("h")).distinct().withColumn("n", F.row_number().over(by_hash)).where(F.col("n") <= max_rows)
+    picked = rows.withColumn("h", F.xxhash64("text")).join(F.broadcast(hashes), ["lang", "h"]).dropDuplicates(["lang", "h"])
     found: dict[str, list[bytes]] = {}
     for r in sorted(picked.collect(), key=lambda r: (r["lang"], r["n"])):
-        if words := plain(r["slice"]):
+        if words := plain(r["text"]):
             found.setdefault(r["lang"], []).append(words)
     return {lang: b" ".join(words) for lang, words in found.items()}
 
@@ -58,6 +58,7 @@ def identify_language(docs: DataFrame, dictionaries: dict[str, bytes], id_col: s
     """
     langs = sorted(dictionaries)
 
+    @task
     def identify(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sizers = [Sizer(dictionaries[x], LEVEL, WINDOW_BYTES) for x in langs]
         for batch in steps(batches):

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tonality.llm.batches import spans, steps, text_rows
+from tonality.llm.batches import spans, steps, task, text_rows
 from tonality.operators.lineage import freeze
 
 #: Bytes of query texts that are searched for at once, and documents in a leaf.
@@ -114,6 +114,7 @@ class BallTree:
 def _counted(docs: DataFrame, number: dict[bytes, int]) -> DataFrame:
     """doc_id, n (all terms of the text), and the numbers and frequencies of those terms that have one, for texts with a term."""
 
+    @task
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in steps(batches):
             rows, n, terms, counts = [], [], [], []
@@ -134,6 +135,7 @@ def _counted(docs: DataFrame, number: dict[bytes, int]) -> DataFrame:
 def _document_frequencies(counted: DataFrame, n_terms: int) -> np.ndarray:
     """How many documents hold each of the queries' terms."""
 
+    @task
     def add(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(n_terms, np.int64)
         for batch in batches:
@@ -158,6 +160,7 @@ def _search(docs: DataFrame, items: pa.Table, item_type: str, k: int) -> DataFra
         np.add.at(row, [number[t] for t in terms], 1)
     weights *= weight
 
+    @task
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         best, kind = [[] for _ in queries], None
         for batch in batches:

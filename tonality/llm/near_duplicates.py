@@ -14,12 +14,11 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tonality.llm.batches import mix, sized, steps, text_rows
+from tonality.llm.batches import mix, run_hashes, runs, sized, steps, task, text_rows
 from tonality.llm.components import connected_components
 from tonality.operators.lineage import freeze
 
@@ -38,20 +37,19 @@ def shingle_sets(texts: list[str], words: int) -> list[np.ndarray]:
 
     A-Z count as lower case; words are what blanks part.
     """
-    split = [t.encode().lower().split() for t in texts]
-    flat = [w for ws in split for w in ws]
-    if not flat:
-        return [np.zeros(0, np.uint64) for _ in texts]
-    codes, distinct = pd.factorize(np.array(flat, object))
-    hashes = pd.util.hash_array(np.asarray(distinct, object), categorize=False)[codes]
-    out, at = [], 0
-    for ws in split:
-        own, at = hashes[at : at + len(ws)], at + len(ws)
+    parts = [t.encode().lower() for t in texts]
+    data = np.frombuffer(b"\n".join([*parts, b""]), np.uint8)
+    starts, ends = runs((data != 32) & ((data < 9) | (data > 13)))
+    hashes = run_hashes(data, starts, ends)
+    cuts = np.searchsorted(starts, np.cumsum([0, *(len(p) + 1 for p in parts)])).tolist()
+    out = []
+    for a, b in zip(cuts, cuts[1:]):
+        own = hashes[a:b]
         n = min(words, len(own))
-        runs = np.zeros(max(0, len(own) - n + 1) if n else 0, np.uint64)
+        shingles = np.zeros(max(0, len(own) - n + 1) if n else 0, np.uint64)
         for j in range(n):
-            runs = mix(runs + own[j : j + len(runs)])
-        out.append(np.unique(runs))
+            shingles = mix(shingles + own[j : j + len(shingles)])
+        out.append(np.unique(shingles))
     return out
 
 
@@ -66,6 +64,7 @@ def signature(shingles: np.ndarray) -> np.ndarray:
 def _signed(docs: DataFrame, words: int) -> DataFrame:
     """doc_id, n_shingles, two digests of the set, and the signature."""
 
+    @task
     def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in steps(batches):
             sets = shingle_sets(batch.column("text").to_pylist(), words)
@@ -113,6 +112,7 @@ def _links(classes: DataFrame, groups: DataFrame, docs: DataFrame, words: int, p
     members = sized(groups.join(sized(sizes), "component").select(F.col("node").alias("doc_id"), "component", "blocks"))
     texts = docs.join(members, "doc_id").select("doc_id", "text", "component", "blocks")
 
+    @task
     def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in steps(batches):
             sets = shingle_sets(batch.column("text").to_pylist(), words)

@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tonality.llm.batches import sized, steps, text_rows
+from tonality.llm.batches import sized, steps, task, text_rows
 from tonality.llm.tokens import WordTokenizer, id_kind, unpack
 from tonality.operators.lineage import freeze, run_folder
 
@@ -98,6 +98,7 @@ def pack_documents(docs: DataFrame, definition: str, end_id: int, size: int = 20
     """
     spark, kind = docs.sparkSession, id_kind(definition)
 
+    @task
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer, packer, item = WordTokenizer(definition), zstandard.ZstdCompressor(level=1), TaskContext.get().partitionId() << 40
         end, width = np.array([end_id], tokenizer.kind).tobytes(), tokenizer.kind.itemsize
@@ -120,6 +121,7 @@ def pack_documents(docs: DataFrame, definition: str, end_id: int, size: int = 20
             )
             item += len(rows)
 
+    @task
     def widen(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in steps(batches, column="packed"):
             ids = pa.array([x.astype("<u4").tobytes() for x in unpack(batch.column("packed").to_pylist(), kind)], pa.binary())

@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tonality.llm.batches import mix, sized, steps, text_rows
+from tonality.llm.batches import mix, release, sized, steps, task, text_rows
 from tonality.operators.lineage import freeze
 
 #: Characters in the longest n-grams.
@@ -74,6 +74,7 @@ def _discounts(counts: DataFrame) -> tuple[float, float, float]:
 def count_ngrams(texts: DataFrame, text_col: str = "text", order: int = ORDER) -> DataFrame:
     """gram, n: every run of `order` characters in the texts, those across a text's start included; null and empty texts have none."""
 
+    @task
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in steps(batches, PART_BYTES):
             grams, n = _distinct(batch.column("text").to_pylist(), order)
@@ -114,6 +115,7 @@ def score_perplexity(docs: DataFrame, model: NgramModel, id_col: str = "doc_id",
     """doc_id, lang, n_chars and `perplexity` per character for each row of `docs`; null for null and empty texts."""
     order = model.order
 
+    @task
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for i, batch in enumerate(steps(batches, BLOCK_BYTES)):
             sink = pa.BufferOutputStream()
@@ -125,6 +127,7 @@ def score_perplexity(docs: DataFrame, model: NgramModel, id_col: str = "doc_id",
         with pa.ipc.open_stream(content) as rows:
             yield from steps(rows, PART_BYTES)
 
+    @task
     def needed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block, content in zip(batch.column("block").to_pylist(), batch.column("content")):
@@ -149,6 +152,7 @@ def score_perplexity(docs: DataFrame, model: NgramModel, id_col: str = "doc_id",
                 sums = np.bincount(np.repeat(np.arange(len(texts)), n), weights=each, minlength=len(texts))
                 result = pa.array(np.exp(-sums / np.maximum(1, n)), mask=n == 0)
                 out.append(pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("lang"), pa.array(n), result], names=["doc_id", "lang", "n_chars", "perplexity"]))
+        release()
         return pa.Table.from_batches(out)
 
     chances = freeze(probabilities(freeze(count_ngrams(docs, text_col, order).select("gram")), model))
@@ -167,7 +171,10 @@ def judge_perplexity(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id"
     takes the quantile of all. A text that can't be judged (null, empty, or
     nothing is trusted) is kept.
     """
-    trusted = sized(trusted.select(F.col(id_col).alias("trusted_id")).where("trusted_id is not null").distinct())
+    trusted_key = trusted[id_col]
+    columns = [docs[c].alias(name) for c, name in ((id_col, "doc_id"), (text_col, "text"), (lang_col, "lang"))]
+    docs, id_col, text_col, lang_col = docs.select(*columns), "doc_id", "text", "lang"
+    trusted = sized(trusted.select(trusted_key.alias("trusted_id")).where("trusted_id is not null").distinct())
     known = docs.join(trusted, docs[id_col] == F.col("trusted_id"), "left_semi")
     model = fit_ngrams(known.where(F.crc32(known[id_col].cast("string")) % 5 != 0), text_col)
     scores = freeze(score_perplexity(docs, model, id_col, text_col, lang_col))

@@ -21,7 +21,7 @@ import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
 
-from tonality.llm.batches import Memo, steps, text_rows
+from tonality.llm.batches import Memo, steps, task, text_rows
 
 BLANK = "▁"
 #: Symbols of the longest words that are merged together.
@@ -178,6 +178,7 @@ def encode_pieces(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_co
     Null texts count as empty and give the begin and end ids alone.
     """
 
+    @task
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         library = sentencepiece.SentencePieceProcessor(model_proto=model)
         ends = [np.array([i], "<u4").tobytes() for i in (library.bos_id(), library.eos_id())]

@@ -2,29 +2,27 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable, Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tonality.llm.batches import mix, powers, steps, text_rows
+from tonality.llm.batches import BASE, INVERSE, mix, powers, run_hashes, runs, steps, task, text_rows
 
 #: Largest share of a text's word characters in repeated n-grams (words per n-gram: share), first occurrences not counted.
 MAX_NGRAM_SHARE = {5: 0.25, 6: 0.24, 7: 0.23, 8: 0.22, 9: 0.21, 10: 0.20}
 #: Largest share of a text's characters in lines that repeat an earlier line.
 MAX_LINE_SHARE = 0.25
 
-WORD = re.compile(r"[^\x20\x09-\x0D]+")
 BLANK = " \t\n\x0b\x0c\r"
 SYMBOLS = "#*$%&|<>"
 WINDOW = 3
 
-_BASE = 0x9E3779B97F4A7C15
-_INVERSE = pow(_BASE, -1, 1 << 64)
+_BLANK, _SYMBOL = np.zeros((2, 256), bool)
+_BLANK[list(BLANK.encode())] = True
+_SYMBOL[list(SYMBOLS.encode())] = True
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "line_chars", "dup_line_chars")
 SCHEMA = "doc_id {id}, " + ", ".join(f"{c} long" for c in COUNTS) + ", ngram_chars array<long>"
@@ -34,10 +32,10 @@ class RollingHashes:
     """Hashes of all runs of n words, for any n, from one running sum over the words of many texts."""
 
     def __init__(self, words: np.ndarray, text: np.ndarray) -> None:
-        """words: a code for each word; text: the number of the text that it belongs to, ascending."""
+        """words: a number or hash for each word; text: the number of the text that it belongs to, ascending."""
         self.total = np.zeros(len(words) + 1, np.uint64)
-        np.cumsum(mix(words + 1) * powers(_BASE, len(words)), out=self.total[1:])
-        self.back = powers(_INVERSE, len(words))
+        np.cumsum(mix(words + 1) * powers(BASE, len(words)), out=self.total[1:])
+        self.back = powers(INVERSE, len(words))
         self.text, self.salt = text, mix(text + 0x5151)
 
     def repeated(self, starts: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -61,14 +59,16 @@ def covered(starts: np.ndarray, n: int, size: int) -> np.ndarray:
 
 
 def _measure(texts: list[str], lengths: tuple[int, ...]) -> dict[str, np.ndarray]:
-    words = [WORD.findall(t) for t in texts]
-    n_words = np.array([len(w) for w in words], np.int64)
-    flat = [w for ws in words for w in ws]
-    chars = np.fromiter(map(len, flat), np.int64, len(flat))
-    text = np.repeat(np.arange(len(texts)), n_words)
+    parts = [t.encode() for t in texts]
+    data = np.frombuffer(b"\n".join([*parts, b""]), np.uint8)
+    starts, ends = runs(~_BLANK[data])
+    n_flat, edges = len(starts), np.cumsum([0, *(len(p) + 1 for p in parts)])
+    n_words = np.diff(np.searchsorted(starts, edges))
+    before = np.append(0, np.cumsum((data & 0xC0) != 0x80))  # characters, not bytes
+    chars, text = before[ends] - before[starts], np.repeat(np.arange(len(texts)), n_words)
     of = lambda marked: np.bincount(text[marked], weights=chars[marked], minlength=len(texts)).astype(np.int64)
-    out = {"n_words": n_words, "word_chars": of(np.ones(len(flat), bool))}
-    out["n_symbols"] = np.array([sum(map(t.count, SYMBOLS)) for t in texts], np.int64)
+    out = {"n_words": n_words, "word_chars": of(np.ones(n_flat, bool))}
+    out["n_symbols"] = np.diff(np.append(0, np.cumsum(_SYMBOL[data]))[edges])
 
     lines = []
     for t in texts:
@@ -80,14 +80,13 @@ def _measure(texts: list[str], lengths: tuple[int, ...]) -> dict[str, np.ndarray
         lines.append((n_dup, sum(map(len, full)), dup))
     out["n_dup_lines"], out["line_chars"], out["dup_line_chars"] = np.array(lines, np.int64).reshape(-1, 3).T
 
-    codes = pd.factorize(np.array(flat, object))[0] if flat else np.zeros(0, np.int64)
-    hashes = RollingHashes(codes, text)
-    starts, _ = hashes.repeated(np.arange(len(flat)), WINDOW)
-    out["n_repeat_words"] = np.bincount(text[covered(starts, WINDOW, len(flat))], minlength=len(texts))
+    hashes = RollingHashes(run_hashes(data, starts, ends), text)
+    starts, _ = hashes.repeated(np.arange(n_flat), WINDOW)
+    out["n_repeat_words"] = np.bincount(text[covered(starts, WINDOW, n_flat)], minlength=len(texts))
     shares = []
     for n in lengths:  # ascending: a run can only repeat where its first words do
         starts, later = hashes.repeated(starts, n)
-        shares.append(of(covered(starts[later], n, len(flat))))
+        shares.append(of(covered(starts[later], n, n_flat)))
     out["ngram_chars"] = np.array(shares, np.int64).T if shares else np.zeros((len(texts), 0), np.int64)
     return out
 
@@ -107,6 +106,7 @@ def repetition_counts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     """
     lengths = tuple(sorted(lengths))
 
+    @task
     def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in steps(batches):
             found = _measure(batch.column("text").to_pylist(), lengths)

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tonality.llm.batches import steps
+from tonality.llm.batches import steps, task
 from tonality.llm.tokens import WordTokenizer
 from tonality.operators.ordered import running_totals
 
@@ -20,6 +20,7 @@ def length_histogram(docs: DataFrame, definition: str, text_col: str = "text") -
     `definition` is the content of a tokenizer's JSON file.
     """
 
+    @task
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = WordTokenizer(definition)
         for batch in steps(batches):

@@ -12,31 +12,18 @@ import tokenizers
 import zstandard
 from pyspark.sql import DataFrame
 
-from tonality.llm.batches import mix, powers, spans, steps, text_rows
+from tonality.llm.batches import run_hashes, runs, spans, steps, task, text_rows
 
 #: Words encoded as one text, with a blank or special token between them, and texts encoded in one call.
 TOGETHER, TEXTS = 500, 16
 #: Words that a task remembers with their ids, about 30 bytes each.
 KNOWN = 1_000_000
-#: Bytes of text that are hashed at a time.
-PART = 1 << 18
 
-_BASE = 0x9E3779B97F4A7C15
-_INVERSE = pow(_BASE, -1, 1 << 64)
-_BYTES = mix(np.arange(1, 257))
 _UPPER, _LETTER = np.zeros((2, 256), bool)
 _UPPER[ord("A") : ord("Z") + 1] = True
 _LETTER[ord("A") : ord("Z") + 1] = _LETTER[ord("a") : ord("z") + 1] = True
 
 
-def _words(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where the runs of bytes between blanks and line feeds begin and end."""
-    inside = np.zeros(len(data) + 2, bool)
-    inside[1:-1] = (data != 32) & (data != 10)
-    edges = np.flatnonzero(inside[1:] != inside[:-1])
-    return edges[::2], edges[1::2]
-
-
 def _letters(data: np.ndarray) -> np.ndarray:
     """Marks the bytes of A-Z, a-z and the letters from À to ÿ."""
     found = _LETTER[data]
@@ -46,20 +33,6 @@ def _letters(data: np.ndarray) -> np.ndarray:
     return found
 
 
-def _hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each run of bytes, worked out for about `PART` bytes at a time."""
-    out = np.zeros(len(starts), np.uint64)
-    parts = np.searchsorted(starts, np.arange(0, len(data) + PART, PART)).tolist()
-    parts = [(a, b, starts[a], ends[b - 1]) for a, b in zip(parts, parts[1:]) if a < b]
-    most = max(int(last - first) for _, _, first, last in parts)
-    up, back = powers(_BASE, most), powers(_INVERSE, most)
-    for a, b, first, last in parts:
-        total = np.zeros(last - first + 1, np.uint64)
-        np.cumsum(_BYTES[data[first:last]] * up[: last - first], out=total[1:])
-        out[a:b] = (total[ends[a:b] - first] - total[starts[a:b] - first]) * back[starts[a:b] - first]
-    return mix(out)
-
-
 class WordTokenizer:
     """Encodes texts as the library does without special tokens added, each distinct word once.
 
@@ -137,7 +110,7 @@ class WordTokenizer:
         parts = [t.encode() for t in texts]
         raw = b"\n".join([*parts, b""])
         data = np.frombuffer(raw, np.uint8)
-        starts, ends = _words(data)
+        starts, ends = runs((data != 32) & (data != 10))
         if not len(starts):
             return np.zeros(0, self.kind), np.zeros(len(texts), np.int64)
         letters = np.zeros(len(starts), bool)
@@ -159,7 +132,7 @@ class WordTokenizer:
                 data = data.copy()
                 data[capital[letters[at]]] += 32
                 raw = data.tobytes()
-        keys, sample, word = np.unique(_hashes(data, starts, ends), return_index=True, return_inverse=True)
+        keys, sample, word = np.unique(run_hashes(data, starts, ends), return_index=True, return_inverse=True)
         if len(self.keys) + len(keys) > KNOWN:
             self._forget()
         place = np.searchsorted(self.keys, keys)
@@ -182,6 +155,7 @@ def encode_texts(docs: DataFrame, definition: str, end_id: int, id_col: str = "d
     `definition` is the content of a tokenizer's JSON file. Null and empty texts give `end_id` alone.
     """
 
+    @task
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer, packer = WordTokenizer(definition), zstandard.ZstdCompressor(level=1)
         end, width = np.array([end_id], tokenizer.kind).tobytes(), tokenizer.kind.itemsize

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tonality.llm.batches import Memo, steps, text_rows
+from tonality.llm.batches import Memo, steps, task, text_rows
 from tonality.llm.compression import WORD, Sizer
 from tonality.operators.lineage import freeze
 
@@ -59,6 +59,7 @@ def _largest_margins(docs: DataFrame, ordinary: bytes, toxic: bytes) -> DataFram
     """`docs` has doc_id, text and maybe more columns; these come back without the text, with `margin`."""
     names = [c for c in docs.columns if c != "text"]
 
+    @task
     def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         margins = _margins(ordinary, toxic)
         for batch in steps(batches):
@@ -74,6 +75,7 @@ def _largest_margins(docs: DataFrame, ordinary: bytes, toxic: bytes) -> DataFram
 def _documents_by_word(docs: DataFrame) -> DataFrame:
     """word, toxic, ordinary: in how many documents of either label each word is."""
 
+    @task
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in steps(batches):
             seen = Counter(), Counter()
@@ -91,6 +93,7 @@ def _fragments(word: str) -> set[str]:
 
 
 def _documents_by_fragment(words: DataFrame) -> DataFrame:
+    @task
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             seen = Counter(), Counter()

@@ -19,6 +19,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tonality.llm.batches import task
+
 #: Grid steps in a unit of an embedding's entries, and the largest number of steps from 0.
 GRID, MOST = 64, 1 << 53
 
@@ -86,6 +88,7 @@ def _on_grid(batch: pa.RecordBatch, grid: int, dims: int | None = None) -> Itera
 def _summed(rows: DataFrame, measure: Callable[[Iterable[pa.RecordBatch]], np.ndarray]) -> np.ndarray:
     """The sum, over all tasks, of the matrices that `measure` makes of their rows; it must be small."""
 
+    @task
     def parts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         matrix = measure(batches)
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(matrix))), pa.array(list(matrix), pa.list_(pa.float64()))], names=["row", "entries"])
@@ -101,6 +104,7 @@ def _summed(rows: DataFrame, measure: Callable[[Iterable[pa.RecordBatch]], np.nd
 def _sums(rows: DataFrame, grid: int) -> tuple[int, list[int]]:
     """How many usable vectors there are of the commonest length, the longer one in a tie, and the sum of each entry."""
 
+    @task
     def add(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at, steps in _on_grid(batch, grid):
@@ -163,6 +167,7 @@ def whiten(vectors: DataFrame, components: int = 32, id_col: str = "vec_id", vec
 
     error = float(np.abs(_summed(rows.select("vector"), covary) / n - np.eye(len(values))).max()) if len(values) else 0.0
 
+    @task
     def project(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at, steps in _on_grid(batch, grid, dims):
