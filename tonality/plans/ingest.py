@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 from tonality.operators.lineage import run_folder
 from tonality.sources import csv_reviews as C
+from tonality.sources import stages
 from tonality.sources.stored import write_table
 
+STAGE = "reviews-ingested"
+
 
 def parse_exports(spark: SparkSession, folder: str) -> DataFrame:
     """Every record of every export file, typed, with bad or missing fields as null."""
@@ -18,11 +21,22 @@ def parse_exports(spark: SparkSession, folder: str) -> DataFrame:
 def ingest_exports(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Read the exports, drop records missing a field, store the typed review table.
 
-    Returns the stored table. Each run stores into a new folder.
+    Returns the stored table. Each run stores into a new folder, which replaces
+    that of earlier runs for ``ingested_reviews``.
     """
-    out = out or run_folder(spark, "reviews-ingested")
-    write_table(C.complete_records(C.read_review_csv(spark, folder)), out)
-    return spark.read.parquet(out)
+    def build() -> str:
+        target = out or run_folder(spark, "reviews-ingested")
+        write_table(C.complete_records(C.read_review_csv(spark, folder)), target)
+        return target
+
+    return spark.read.parquet(stages.renew(spark, STAGE, folder, build))
+
+
+def ingested_reviews(spark: SparkSession, folder: str) -> DataFrame | None:
+    """The review table that was last ingested from a folder of exports, or None."""
+    runs = stages.finished_runs(spark, STAGE, folder)
+    newest = runs.orderBy(F.col("finished_at").desc()).first() if runs is not None else None
+    return spark.read.parquet(newest["folder"]) if newest else None
 
 
 def export_record_counts(spark: SparkSession, folder: str) -> DataFrame:
