@@ -7,7 +7,7 @@ from pyspark.ml.classification import LinearSVCModel
 from pyspark.sql import functions as F
 
 from tonality.operators import models as MO
-from tonality.plans import features, ingest, models, study
+from tonality.plans import features, ingest, model_quality, models, study
 from tonality.sources import stages, stored, tables
 
 
@@ -82,6 +82,60 @@ def test_comparison_reports_agree_with_each_other(spark, root):
         assert 0 <= r.weighted_f1 <= 1 and 0 < r.auc_pr <= 1
 
 
+def test_intervals_surround_the_compared_metrics(spark, root):
+    report = {r.model: r for r in study.last_comparison(spark, root).metrics.collect()}
+    rows = model_quality.metric_confidence_intervals(spark, root).collect()
+    assert len(rows) == 16
+    for r in rows:
+        assert r.value == report[r.model][r.metric] and 0 <= r.lower <= r.upper <= 1
+        assert r.lower - 0.05 <= r.value <= r.upper + 0.05
+
+
+def test_metrics_apart_for_seen_texts_add_up(spark, root):
+    report = {r.model: r for r in study.last_comparison(spark, root).metrics.collect()}
+    parts = by(model_quality.validation_metrics_by_text_overlap(spark, root).collect(), "model")
+    n = stored.read_splits(spark, study.stored_splits(spark, root), "validation").count()
+    for name, rows in parts.items():
+        assert sum(r.n_rows for r in rows) == n
+        assert sum(r.n_rows * r.accuracy for r in rows) / n == pytest.approx(report[name].accuracy)
+
+
+def test_learning_curve_ends_at_the_comparison(spark, root, monkeypatch):
+    monkeypatch.setattr(model_quality, "TRAIN_SHARES", (0.5,))
+    report = {r.model: r for r in study.last_comparison(spark, root).metrics.collect()}
+    n = stored.read_splits(spark, study.stored_splits(spark, root), "train").count()
+    shares = by(model_quality.learning_curve_by_training_share(spark, root).collect(), "train_share")
+    assert set(shares) == {0.5, 1.0} and all(len({r.n_train for r in rows}) == 1 and len(rows) == 4 for rows in shares.values())
+    assert shares[1.0][0].n_train == n and abs(shares[0.5][0].n_train - n / 2) <= 4 * (n / 4) ** 0.5
+    assert all(r.accuracy == report[r.model].accuracy for r in shares[1.0])
+
+
+def test_term_weights_add_up_to_the_score(spark, root):
+    weights = {r.term: r.weight for r in model_quality.tuned_svm_term_weights(spark, root).collect()}
+    tuned = study.tuned_model(spark, root)
+    features_model, model = tuned.load()
+    rows = stored.read_splits(spark, tuned.splits_path, "train").limit(20).withColumn("label", F.col("label").cast("double"))
+    for r in MO.scores(model, features_model.transform(rows), keep=["tokens"]).collect():
+        assert r.score == pytest.approx(weights[None] + sum(weights[t] for t in r.tokens), abs=1e-6)
+
+
+def test_race_drops_weak_settings_early(spark, root):
+    path = study.stored_splits(spark, root)
+    n = stored.read_splits(spark, path, "train").count()
+    found = sorted(model_quality.svm_setting_race(spark, root).collect(), key=lambda r: r.trial_id)
+    assert len(found) == 3 and sorted(r.n_rounds for r in found) == [1, 1, 3]
+    best = max(found, key=lambda r: r.n_rounds)
+    assert [r.trial_id for r in found if r.is_best] == [best.trial_id] and best.n_train == n
+    assert all(r.n_train < n / 4 and r.n_fitted == r.n_train for r in found if r.n_rounds == 1)
+
+
+def test_models_can_be_ranked_by_probability(spark, root):
+    prep = study.prepare(spark, study.stored_splits(spark, root), names=("train",))
+    model = MO.naive_bayes().fit(prep.splits["train"])
+    scored = MO.scores(model, prep.splits["train"], rank_by="probability").collect()
+    assert all(0 <= r.score <= 1 and (r.score > 0.5) == (r.prediction == 1) for r in scored)
+
+
 def test_search_marks_one_best_setting_and_keeps_every_curve(spark, root):
     trials = study.svm_random_search(spark, root).collect()
     assert len(trials) == 3

@@ -55,12 +55,16 @@ def default_estimators() -> dict:
             "random_forest": random_forest(), "naive_bayes": naive_bayes()}
 
 
-def scores(model, df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Raw class scores, class-1 score and prediction of every row of ``df``."""
-    raw = vector_to_array(F.col("rawPrediction"))
+def class_score(column: str = "rawPrediction", index: int = 1):
+    """One class's score from a model's score vector; most models but the SVM also have a ``probability`` column."""
+    return vector_to_array(F.col(column))[index]
+
+
+def scores(model, df: DataFrame, keep: Sequence[str] = (), rank_by: str = "rawPrediction") -> DataFrame:
+    """Raw class scores, class-1 score (from the vector ``rank_by``) and prediction of every row of ``df``."""
     return model.transform(df).select(
         *keep, F.col("label").cast("double").alias("label"),
-        raw[0].alias("raw_negative"), raw[1].alias("raw_positive"), raw[1].alias("score"),
+        class_score(index=0).alias("raw_negative"), class_score().alias("raw_positive"), class_score(rank_by).alias("score"),
         F.col("prediction").cast("double").alias("prediction"))
 
 

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from tonality.functions import text as T
 from tonality.functions.columns import NEGATIVE_CODE, POSITIVE_CODE, binary_label, class_name
+from tonality.operators import phrases as P
 from tonality.operators import words as W
-from tonality.operators.lineage import freeze
+from tonality.operators.lineage import freeze, spread
 from tonality.sources import tables
 
 
@@ -204,3 +205,17 @@ def balanced_review_sample(spark: SparkSession, root: str, fraction: float = 0.1
     """
     from tonality.operators.sampling import balanced_sample
     return balanced_sample(_complete(spark, root), "sentiment", [NEGATIVE_CODE, POSITIVE_CODE], fraction, seed)
+
+
+def word_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """Phrases of two to five words that stand together more often than by chance; stop words stay."""
+    reviews = spread(tables.complete_reviews(spark, root).select("title", "body"))
+    words = lambda c: F.array_remove(F.split(F.lower(F.regexp_replace(c, r"[^a-zA-Z0-9\s]", "")), r"\s+"), "")
+    fields = freeze(reviews.select(F.explode(F.array(words("title"), words("body"))).alias("words")))
+    return P.collocations(fields).select("phrase", "n_words", "n", "association")
+
+
+def vocabulary_spelling_variants(spark: SparkSession, root: str) -> DataFrame:
+    """Words of five letters or more that are one typing slip apart, the more frequent one first."""
+    counts = word_counts_by_sentiment(spark, root).where(F.col("word").rlike("^[a-z]{5,}$")).groupBy("word").agg(F.sum("n").alias("n"))
+    return P.spelling_variants(freeze(counts)).select("word", "variant", "n_word", "n_variant")

@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 from tonality.functions.text import ml_terms
 from tonality.operators import features as FE
 from tonality.operators import naive_bayes as NB
-from tonality.operators.lineage import freeze
+from tonality.operators.groups import linked_groups
+from tonality.operators.lineage import freeze, spread
 from tonality.operators.split import count_per_split, hash_bucket, hash_split, random_split
-from tonality.plans.preprocess import build_model_table
+from tonality.operators.stemming import with_stems
+from tonality.plans.preprocess import build_model_table, model_text
 from tonality.sources import tables
 
 
@@ -38,6 +40,20 @@ def hash_split_reviews(spark: SparkSession, root: str) -> DataFrame:
     return ids.select("review_id", hash_bucket("review_id").alias("bucket"), hash_split("review_id").alias("split"))
 
 
+def leak_free_split_reviews(spark: SparkSession, root: str) -> DataFrame:
+    """A split in which no text is in two parts: review_id, group_id (the smallest review_id of its group) and split.
+
+    Reviews are in one group if their model texts are equal, or the stems of
+    their bodies are, directly or through others. The group's id sets its split.
+    Texts are compared by SHA-256.
+    """
+    reviews = spread(tables.complete_reviews(spark, root).select("review_id", "title", "body").dropDuplicates(["review_id"]))
+    stems = with_stems(reviews, tables.stop_words(spark, root))
+    body = F.array_join("body_stems", " ")
+    keyed = stems.select("review_id", F.sha2(model_text(), 256).alias("text"), F.when(body != "", F.sha2(body, 256)).alias("body"))
+    return linked_groups(keyed, "review_id", ["text", "body"]).withColumn("split", hash_split("group_id"))
+
+
 def random_split_reviews(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
     """Seeded random 60/20/20 split of complete reviews, one draw per row."""
     return tables.complete_reviews(spark, root).select("review_id", random_split(seed).alias("split"))

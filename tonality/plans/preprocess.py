@@ -19,6 +19,11 @@ def stem_review_tokens(spark: SparkSession, root: str) -> DataFrame:
     return S.with_stems(r, stops).select("review_id", "title_stems", "body_stems")
 
 
+def model_text():
+    """Title stems joined by spaces, one space, then the body stems joined likewise."""
+    return F.concat_ws(" ", F.array_join("title_stems", " "), F.array_join("body_stems", " "))
+
+
 def model_table(reviews: DataFrame, stop_words, carry: tuple[str, ...] = ()) -> DataFrame:
     """Complete reviews as model rows: review_id, text, label, sentiment, class_name.
 
@@ -30,7 +35,7 @@ def model_table(reviews: DataFrame, stop_words, carry: tuple[str, ...] = ()) ->
     stemmed = S.with_stems(r, stop_words)
     return stemmed.select(
         "review_id",
-        F.concat_ws(" ", F.array_join("title_stems", " "), F.array_join("body_stems", " ")).alias("text"),
+        model_text().alias("text"),
         F.when(F.col("sentiment") == POSITIVE_CODE, 1).otherwise(0).alias("label"),
         "sentiment",
         class_name("sentiment").alias("class_name"),

@@ -94,14 +94,17 @@ ROWS_PER_FIT_PARTITION = 50_000
 
 
 def prepare(spark: SparkSession, path: str, names=("train", "validation", "test"),
-            rows_per_partition: int | None = None) -> Prepared:
+            rows_per_partition: int | None = None, train_share: float = 1.0) -> Prepared:
     """Reload stored splits, fit TF-IDF on train only and cache every split's features.
 
     By default the rows are spread over the cluster, for fits that parallelise
     within one model. With ``rows_per_partition`` they are packed into as few
     partitions as their size needs, for searches that run many fits at once.
+    A ``train_share`` below 1 takes only that share of the training rows, drawn at random.
     """
     data = stored.read_splits(spark, path).withColumn("label", F.col("label").cast("double"))
+    if train_share < 1:
+        data = freeze(data.withColumn("_draw", F.rand(MO.SEED)).where((F.col("split") != "train") | (F.col("_draw") < train_share)).drop("_draw"))
     train = data.where(F.col("split") == "train")
     fm = FE.fit_features(train)
     splits = {}
@@ -113,7 +116,8 @@ def prepare(spark: SparkSession, path: str, names=("train", "validation", "test"
     return Prepared(fm, splits, path)
 
 
-def _scored(models: dict, rows: DataFrame, key: str) -> DataFrame:
+def scores_by_model(models: dict, rows: DataFrame, key: str) -> DataFrame:
+    """Every model's scores of the same rows, its name in the column ``key``."""
     out = None
     for name, m in models.items():
         s = MO.scores(m, rows, keep=["review_id"]).withColumn(key, F.lit(name))
@@ -124,6 +128,7 @@ def _scored(models: dict, rows: DataFrame, key: str) -> DataFrame:
 @dataclass
 class Comparison:
     metrics: DataFrame
+    scores: DataFrame
     roc: DataFrame
     confusion: DataFrame
     folder: str
@@ -135,11 +140,30 @@ def compare_models(spark: SparkSession, root: str, splits_path: str | None = Non
 
     ``estimators`` maps names to Spark ML classifiers; by default the four
     study models (linear SVM, decision tree, random forest, naive Bayes).
-    Trees are fitted on a bounded number of rows (``tree_rows``).
+    Trees are fitted on a bounded number of rows (``tree_rows``). The
+    validation scores are stored beside the reports.
     """
     path = splits_path or stored_splits(spark, root)
     out = out or run_folder(spark, "comparison")
-    prep = prepare(spark, path, names=("train", "validation"))
+    scored, _ = validation_scores(spark, path, estimators)
+    cum = freeze(M.cumulative(scored, by=["model"]))
+    metrics = M.summary(scored, by=["model"], cum=cum)
+    roc = M.roc_from_cumulative(cum, by=["model"])
+    confusion = M.confusion_counts(scored, by=["model"])
+    stored.write_report(metrics, os.path.join(out, "metrics"), partition_by="model")
+    stored.write_table(scored, os.path.join(out, "validation_scores"))
+    stored.write_table(roc, os.path.join(out, "validation_roc_points"))
+    stored.write_table(confusion, os.path.join(out, "validation_confusion"))
+    return read_comparison(spark, out)
+
+
+def validation_scores(spark: SparkSession, path: str, estimators: dict | None = None, train_share: float = 1.0) -> tuple[DataFrame, int]:
+    """Every model's scores of the stored validation rows, and the number of training rows behind them.
+
+    Below 1, ``train_share`` draws that share of the training rows, the same for
+    every model; features are fitted on them too.
+    """
+    prep = prepare(spark, path, names=("train", "validation"), train_share=train_share)
     # The SVM runs one small job per iteration: give it the rows packed by size.
     packed = pack(prep.splits["train"], ROWS_PER_FIT_PARTITION).persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -148,24 +172,19 @@ def compare_models(spark: SparkSession, root: str, splits_path: str | None = Non
         for_trees = MO.tree_rows(prep.splits["train"])
         inputs |= {n: for_trees for n, e in chosen.items() if isinstance(e, MO.TREES)}
         fitted = MO.fit_all(chosen, prep.splits["train"], inputs=inputs)
-        scored = freeze(_scored(fitted, prep.splits["validation"], "model"))
+        scored = freeze(scores_by_model(fitted, prep.splits["validation"], "model"))
+        n_train = prep.splits["train"].count()
     finally:
         packed.unpersist()
         prep.release()
-    cum = freeze(M.cumulative(scored, by=["model"]))
-    metrics = M.summary(scored, by=["model"], cum=cum)
-    roc = M.roc_from_cumulative(cum, by=["model"])
-    confusion = M.confusion_counts(scored, by=["model"])
-    stored.write_report(metrics, os.path.join(out, "metrics"), partition_by="model")
-    stored.write_table(roc, os.path.join(out, "validation_roc_points"))
-    stored.write_table(confusion, os.path.join(out, "validation_confusion"))
-    return read_comparison(spark, out)
+    return scored, n_train
 
 
 def read_comparison(spark: SparkSession, out: str) -> Comparison:
     """The stored reports of one comparison."""
     metrics = spark.read.schema(METRICS_SCHEMA + ", model string").json(os.path.join(out, "metrics"))
     return Comparison(metrics.select("model", "auc_pr", "auc_roc", "weighted_f1", "accuracy"),
+                      spark.read.parquet(os.path.join(out, "validation_scores")),
                       spark.read.parquet(os.path.join(out, "validation_roc_points")),
                       spark.read.parquet(os.path.join(out, "validation_confusion")), out)
 
@@ -215,7 +234,7 @@ def search_svm(spark: SparkSession, root: str, splits_path: str | None = None, o
     try:
         estimators = {t: estimator_from_row(p) for t, p in candidates.items()}
         fitted = MO.fit_all(estimators, prep.splits["train"], parallelism=parallelism)
-        scored = _scored(fitted, prep.splits["validation"], "trial_id")
+        scored = scores_by_model(fitted, prep.splits["validation"], "trial_id")
         scored = freeze(scored.withColumn("trial_id", F.col("trial_id").cast("int")))
     finally:
         prep.release()
