@@ -26,6 +26,8 @@ from tonality.llm.batches import Memo, steps, task, text_rows
 BLANK = "▁"
 #: Symbols of the longest words that are merged together.
 SHORT = 48
+#: Bytes of text that a task works on at once, and distinct chunks that it remembers from before.
+AT_ONCE, REMEMBERED = 1 << 19, 120_000
 #: Chunks merged together, few enough for the processor's cache.
 TOGETHER = 8_000
 _NEVER = np.iinfo(np.int64).max
@@ -147,9 +149,8 @@ def _chunks(text: str) -> list[str]:
     return [BLANK + first, *rest] if first else rest
 
 
-def _ids_of_chunks(model: bytes, corrected: set[str]) -> Memo:
+def _ids_of_chunks(library: sentencepiece.SentencePieceProcessor, corrected: set[str]) -> Memo:
     """The packed ids for each key of `_chunks`; keys for which the library had others go to `corrected`."""
-    library = sentencepiece.SentencePieceProcessor(model_proto=model)
     own = PieceEncoder(library)
     # The library puts a blank before whatever it is given, if the model says so.
     prefix = library.normalize("a").removesuffix("a")
@@ -166,7 +167,7 @@ def _ids_of_chunks(model: bytes, corrected: set[str]) -> Memo:
                 corrected.add(keys[i])
         return found
 
-    return Memo(compute)
+    return Memo(compute, REMEMBERED)
 
 
 def encode_pieces(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -183,8 +184,8 @@ def encode_pieces(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_co
         library = sentencepiece.SentencePieceProcessor(model_proto=model)
         ends = [np.array([i], "<u4").tobytes() for i in (library.bos_id(), library.eos_id())]
         corrected: set[str] = set()
-        memo = _ids_of_chunks(model, corrected)
-        for batch in steps(batches):
+        memo = _ids_of_chunks(library, corrected)
+        for batch in steps(batches, AT_ONCE):
             texts = [_chunks(t) for t in library.normalize(batch.column("text").to_pylist())]
             known = memo.of(set().union(*texts))
             packed = [ends[0] + b"".join(map(known.__getitem__, chunks)) + ends[1] for chunks in texts]
@@ -193,6 +194,7 @@ def encode_pieces(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_co
                 [batch.column("doc_id"), pa.array(packed, pa.binary()), pa.array(decoded, pa.string()), pa.array([sum(map(corrected.__contains__, chunks)) if corrected else 0 for chunks in texts], pa.int64())],
                 names=["doc_id", "ids", "decoded", "n_corrected"],
             )
+            del texts, known, packed, decoded
 
     rows = text_rows(docs, id_col, text_col)
     return rows.mapInArrow(encode, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, ids binary, decoded string, n_corrected long")
