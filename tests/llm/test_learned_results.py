@@ -55,3 +55,34 @@ def test_licenses_are_stated_or_inherited(spark):
         "LICENSE": ("MIT", None), "a/b/COPYING.txt": ("GPL-3.0", None), "a/b/c/x.py": ("GPL-3.0", "a/b"), "a/y.py": ("MIT", ""),
         "a/b/z.py": ("Apache-2.0", None), "a/b/n.py": ("GPL-3.0", "a/b"), None: (None, None),
     }
+
+
+#: How licences begin as published, and headers as they stand in files.
+PUBLISHED = {
+    "GPL-1.0": "                    GNU GENERAL PUBLIC LICENSE\n                     Version 1, February 1989\n\n Copyright (C) 1989 Free Software Foundation, Inc.\n",
+    "GPL-2.0": "                    GNU GENERAL PUBLIC LICENSE\n                       Version 2, June 1991\n\n Everyone is permitted to copy\n\nuse the GNU Lesser General Public License, version 3, instead of this License.",
+    "GPL-3.0": "                    GNU GENERAL PUBLIC LICENSE\n                       Version 3, 29 June 2007\n\nuse the GNU Lesser General Public License",
+    "LGPL-2.0": "                  GNU LIBRARY GENERAL PUBLIC LICENSE\n                       Version 2, June 1991\n",
+    "LGPL-2.1": "                  GNU LESSER GENERAL PUBLIC LICENSE\n                       Version 2.1, February 1999\n",
+    "LGPL-3.0": "                   GNU LESSER GENERAL PUBLIC LICENSE\n                       Version 3, 29 June 2007\n\n incorporates the terms of version 3 of the GNU General Public License",
+    "MPL-1.1": "                          MOZILLA PUBLIC LICENSE\n                                Version 1.1\n",
+    "MPL-2.0": "Mozilla Public License Version 2.0\n==================================\n\n1. Definitions",
+    "Apache-2.0": "\n                                 Apache License\n                           Version 2.0, January 2004\n                        http://www.apache.org/licenses/\n",
+    "MIT": "Copyright (c) 2020 Some One\n\nPermission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated documentation files (the \"Software\"), to deal",
+    "BSD-2-Clause": "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the following conditions are met:\n1. x",
+    "BSD-3-Clause": "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the following conditions are met:\n\n3. Neither the\nname of the holder nor",
+    "GPL-2.0 ": "# This program is free software; you can redistribute it and/or modify\n# it under the terms of the GNU General Public License as published by\n# the Free Software Foundation; either version 2 of the License, or\n# (at your option) any later version.\n#\n# This program is distributed\nimport x",
+    "GPL-2.0  ": "GNU General Public License, version 2",
+    "CC0-1.0": "Creative Commons Legal Code\n\nCC0 1.0 Universal\n\n    CREATIVE COMMONS CORPORATION IS NOT A LAW FIRM",
+    "EPL-2.0": "Eclipse Public License - v 2.0\n\nTHE ACCOMPANYING PROGRAM",
+    "ISC": "Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted, provided",
+    "0BSD": "// SPDX-License-Identifier: 0BSD\nPermission is hereby granted, free of charge, to any person obtaining a copy",
+}
+
+
+def test_versions_of_licenses_are_told_apart(spark):
+    files = spark.createDataFrame([(name, text) for name, text in PUBLISHED.items()], "path string, text string")
+    found = {r["path"]: r["license"] for r in licenses.stated_licenses(files).collect()}
+    assert found == {name: name.strip() for name in PUBLISHED}
+    plain = spark.createDataFrame([("a", "the public may use this road"), ("b", "a licence to be silly"), ("c", "GNU General Public License, version 9")], "path string, text string")
+    assert licenses.stated_licenses(plain).collect() == []

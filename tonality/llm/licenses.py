@@ -9,37 +9,132 @@ from collections import Counter
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Usual notices, by SPDX identifier.
+#: Titles and standard headers of licences, by SPDX identifier: a passage on each line.
 TEMPLATES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0",
-    "BSD-3-Clause": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met. Use of this source code is governed by a BSD-style license",
-    "CC-BY-4.0": "Licensed under the Creative Commons Attribution 4.0 International License, CC BY 4.0",
-    "CC-BY-NC-4.0": "Licensed under the Creative Commons Attribution-NonCommercial 4.0 International License, CC BY-NC 4.0",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3",
-    "MIT": "Released under the MIT License. Permission is hereby granted, free of charge, to any person obtaining a copy",
-    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
+    "AGPL-3.0": (
+        "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007\n"
+        "This program is free software; you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation; either version 3 of the License, or (at your option) any later version."
+    ),
+    "Apache-2.0": (
+        "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/\n"
+        "Licensed under the Apache License, Version 2.0"
+    ),
+    "Artistic-1.0": "The \"Artistic License\"",
+    "Artistic-2.0": "The Artistic License 2.0",
+    "BSD-2-Clause": (
+        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:\n"
+        "Use of this source code is governed by a BSD-style license"
+    ),
+    "BSL-1.0": (
+        "Boost Software License - Version 1.0 - August 17th, 2003\n"
+        "Distributed under the Boost Software License, Version 1.0."
+    ),
+    "CC-BY-4.0": (
+        "Creative Commons Attribution 4.0 International Public License\n"
+        "Licensed under the Creative Commons Attribution 4.0 International License\n"
+        "Licensed under CC BY 4.0"
+    ),
+    "CC-BY-NC-4.0": (
+        "Creative Commons Attribution-NonCommercial 4.0 International Public License\n"
+        "Licensed under the Creative Commons Attribution-NonCommercial 4.0 International License\n"
+        "Licensed under CC BY-NC 4.0"
+    ),
+    "CC-BY-SA-4.0": (
+        "Creative Commons Attribution-ShareAlike 4.0 International Public License\n"
+        "Licensed under the Creative Commons Attribution-ShareAlike 4.0 International License\n"
+        "Licensed under CC BY-SA 4.0"
+    ),
+    "CC0-1.0": (
+        "CC0 1.0 Universal\n"
+        "CC0 1.0 Universal public domain dedication"
+    ),
+    "EPL-1.0": (
+        "Eclipse Public License - v 1.0\n"
+        "made available under the terms of the Eclipse Public License v1.0"
+    ),
+    "EPL-2.0": (
+        "Eclipse Public License - v 2.0\n"
+        "made available under the terms of the Eclipse Public License 2.0"
+    ),
+    "GFDL-1.2": "GNU Free Documentation License Version 1.2, November 2002",
+    "GFDL-1.3": "GNU Free Documentation License Version 1.3, 3 November 2008",
+    "GPL-1.0": (
+        "GNU GENERAL PUBLIC LICENSE Version 1, February 1989\n"
+        "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 1 of the License, or (at your option) any later version."
+    ),
+    "GPL-2.0": (
+        "GNU GENERAL PUBLIC LICENSE Version 2, June 1991\n"
+        "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version.\n"
+        "This work is licensed under the GNU General Public License, version 2"
+    ),
+    "GPL-3.0": (
+        "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007\n"
+        "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 3 of the License, or (at your option) any later version.\n"
+        "This work is licensed under the GNU General Public License, version 3"
+    ),
+    "ISC": (
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted\n"
+        "ISC License"
+    ),
+    "LGPL-2.0": (
+        "GNU LIBRARY GENERAL PUBLIC LICENSE Version 2, June 1991\n"
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Library General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version."
+    ),
+    "LGPL-2.1": (
+        "GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999\n"
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version."
+    ),
+    "LGPL-3.0": (
+        "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007\n"
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 3 of the License, or (at your option) any later version."
+    ),
+    "MIT": (
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files\n"
+        "Released under the MIT License\n"
+        "The MIT License (MIT)"
+    ),
+    "MPL-1.1": (
+        "MOZILLA PUBLIC LICENSE Version 1.1\n"
+        "The contents of this file are subject to the Mozilla Public License Version 1.1"
+    ),
+    "MPL-2.0": (
+        "Mozilla Public License Version 2.0\n"
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."
+    ),
+    "Unlicense": "This is free and unencumbered software released into the public domain. Unlicense",
+    "Zlib": (
+        "Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it and redistribute it freely\n"
+        "zlib License"
+    ),
 }
+#: A clause, anywhere in a text, that makes one licence another.
+CLAUSES = {"BSD-2-Clause": (r"(?i)neither\s+(\W+\s+)?the\s+names?\s", "BSD-3-Clause")}
 #: Least cosine similarity of a notice and a template.
 MIN_SIMILARITY = 0.5
 #: Names of files that state the licence of their folder.
 LICENSE_FILE = r"(?i)^(licen[cs]e|copying)(\.\w+)?$"
 
 _TERM = r"[a-z]+|[0-9]+(?:\.[0-9]+)*"
-_NOTICE = r"(?i)licen[cs]e|copying|permi(t|ssion)|redistribut"
+_NOTICE = r"(?i)licen[cs]e|copying|permi(t|ssion)|redistribut|public domain|creative commons|cc0"
+_TAG = r"SPDX-License-Identifier:\s*([\w.+-]+)"
+#: Between paragraphs: lines without a letter or digit.
+_PARAGRAPHS = r"\n[^A-Za-z0-9\n]*\n[^A-Za-z0-9]*"
 
 
-def template_weights(templates: dict[str, str]) -> list[tuple[str, str, float, float]]:
-    """template, term, weight in the template's unit vector, idf: TF-IDF over parts of the templates.
+def template_weights(templates: dict[str, str]) -> list[tuple[str, str, float, float, str | None]]:
+    """template, term, weight in the passage's unit vector, idf, version: TF-IDF over the passages of the templates.
 
-    A notice may state a part of a template alone, so each sentence of one is a vector too.
+    `version` is the licence's version as its name has it, without a final .0; a notice must hold it.
     """
-    parts = [(name, Counter(re.findall(_TERM, part.lower()))) for name, text in templates.items() for part in re.split(r"\.\s|, (?=CC)", text)]
+    parts = [(name, Counter(re.findall(_TERM, re.sub(r"(\d)\.0\b", r"\1", part.lower())))) for name, text in templates.items() for part in text.split("\n")]
     names = {t: {name for name, terms in parts if t in terms} for _, terms in parts for t in terms}
     idf = {t: math.log(1 + len(templates) / len(n)) for t, n in names.items()}
     out = []
     for i, (name, terms) in enumerate(parts):
         size = math.sqrt(sum((n * idf[t]) ** 2 for t, n in terms.items()))
-        out += [(f"{name}\n{i}", t, n * idf[t] / size, idf[t]) for t, n in terms.items()]
+        version = name.rpartition("-")[2].removesuffix(".0")
+        version = version if version in terms and version[0].isdigit() else None
+        out += [(f"{name}\n{i}", t, n * idf[t] / size, idf[t], version) for t, n in terms.items()]
     return out
 
 
@@ -48,20 +143,35 @@ def _folder(path: Column) -> Column:
 
 
 def stated_licenses(files: DataFrame, path_col: str = "path", text_col: str = "text", templates: dict[str, str] = TEMPLATES) -> DataFrame:
-    """path, license, similarity for files with a line that resembles a template, anywhere in the text; the most similar counts, of equals the first by name."""
+    """path, license, similarity for files that state a licence, anywhere in the text.
+
+    An SPDX tag settles it. Otherwise paragraphs and single lines are compared
+    with the templates, and must hold the version too. The first paragraph with
+    a likeness counts, as a licence's text names others further on; within it
+    the most similar template, of equals the first by name.
+    """
     spark = files.sparkSession
-    weights = spark.createDataFrame(template_weights(templates), "template string, term string, weight double, idf double")
-    lines = files.select(files[path_col].alias("path"), F.explode(F.split(files[text_col], "\n")).alias("line")).where(F.col("line").rlike(_NOTICE) & F.col("path").isNotNull())
-    terms = F.regexp_extract_all(F.lower("line"), F.lit(f"({_TERM})"), F.lit(1))
-    # A line is told by its terms; equal ones in a file are one.
-    rare = math.log(1 + len(templates))
-    counted = lines.select("path", terms.alias("terms")).distinct().select("path", "terms", F.explode("terms").alias("term")).groupBy("path", "terms", "term").agg(F.count(F.lit(1)).alias("n"))
+    weights = F.broadcast(spark.createDataFrame(template_weights(templates), "template string, term string, weight double, idf double, version string"))
+    text = files.select(files[path_col].alias("path"), files[text_col].alias("text")).where("path is not null").where(F.col("text").rlike(_NOTICE))
+    tagged = text.select("path", F.regexp_extract("text", _TAG, 1).alias("license")).where("license != ''").groupBy("path").agg(F.min("license").alias("license"))
+    paragraphs = text.select("path", F.posexplode(F.split("text", _PARAGRAPHS)).alias("place", "passage")).where(F.col("passage").rlike(_NOTICE))
+    passages = paragraphs.select("path", "place", F.explode(F.concat(F.array("passage"), F.split("passage", "\n"))).alias("passage")).where(F.col("passage").rlike(_NOTICE))
+    terms = F.regexp_extract_all(F.regexp_replace(F.lower("passage"), r"(\d)\.0\b", "$1"), F.lit(f"({_TERM})"), F.lit(1))
+    # A passage is told by its terms; equal ones in a paragraph are one.
+    rare, key = math.log(1 + len(templates)), ["path", "place", "terms"]
+    counted = passages.select("path", "place", terms.alias("terms")).distinct().select(*key, F.explode("terms").alias("term")).groupBy(*key, "term").agg(F.count(F.lit(1)).alias("n"))
     known = F.broadcast(weights.select("term", "idf").distinct())
-    sizes = counted.join(known, "term", "left").groupBy("path", "terms").agg(F.sqrt(F.sum(F.pow(F.col("n") * F.coalesce("idf", F.lit(rare)), 2))).alias("size"))
-    common = counted.join(F.broadcast(weights), "term").groupBy("path", "terms", "template").agg(F.sum(F.col("n") * F.col("idf") * F.col("weight")).alias("common"))
-    found = common.join(sizes, ["path", "terms"]).select("path", F.substring_index("template", "\n", 1).alias("license"), F.round(F.col("common") / F.col("size"), 9).alias("similarity"))
-    best = found.where(F.col("similarity") >= MIN_SIMILARITY).groupBy("path").agg(F.min(F.struct((-F.col("similarity")).alias("order"), "license")).alias("best"))
-    return best.select("path", "best.license", (-F.col("best.order")).alias("similarity"))
+    sizes = counted.join(known, "term", "left").groupBy(*key).agg(F.sqrt(F.sum(F.pow(F.col("n") * F.coalesce("idf", F.lit(rare)), 2))).alias("size"))
+    common = counted.join(weights, "term").where("version is null or array_contains(terms, version)").groupBy(*key, "template").agg(F.sum(F.col("n") * F.col("idf") * F.col("weight")).alias("common"))
+    found = common.join(sizes, key).select("path", "place", F.substring_index("template", "\n", 1).alias("license"), F.round(F.col("common") / F.col("size"), 9).alias("similarity"))
+    best = found.where(F.col("similarity") >= MIN_SIMILARITY).groupBy("path").agg(F.min(F.struct("place", (-F.col("similarity")).alias("order"), "license")).alias("best"))
+    name = F.col("license")
+    for plain, (clause, other) in CLAUSES.items():
+        name = F.when((F.col("license") == plain) & F.col("clauses")[plain], other).otherwise(name)
+    clauses = F.create_map(*(x for plain, (clause, _) in CLAUSES.items() for x in (F.lit(plain), F.col("text").rlike(clause))))
+    by_text = best.select("path", "best.license", (-F.col("best.order")).alias("similarity")).join(text.groupBy("path").agg(F.max_by(clauses, F.length("text")).alias("clauses")), "path")
+    by_text = by_text.select("path", name.alias("license"), "similarity")
+    return by_text.join(tagged, "path", "left_anti").unionByName(tagged.withColumn("similarity", F.lit(1.0)))
 
 
 def file_licenses(files: DataFrame, path_col: str = "path", text_col: str = "text", templates: dict[str, str] = TEMPLATES) -> DataFrame:
