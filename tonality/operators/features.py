@@ -35,15 +35,17 @@ def distinct_rows(df: DataFrame, key: str = "review_id") -> DataFrame:
 VECTOR_STRUCT = "struct<v: struct<type: tinyint, size: int, indices: array<int>, values: array<double>>>"
 
 
+def vector_struct(vector: str):
+    """An ML vector column in its struct form, as the field ``v``; the change is made inside the JVM."""
+    return F.from_json(F.to_json(F.struct(F.col(vector).alias("v"))), VECTOR_STRUCT)
+
+
 def vector_entries(df: DataFrame, vector: str, keep: Sequence[str] = ()) -> DataFrame:
     """One row per stored entry of a sparse ML vector column: ``keep``, ``index``, ``value``.
 
-    The vector is turned into its struct form inside the JVM (``to_json`` /
-    ``from_json`` of the vector's SQL type), then its index and value arrays
-    are exploded together.
+    The index and value arrays of its struct form are exploded together.
     """
-    s = F.from_json(F.to_json(F.struct(F.col(vector).alias("v"))), VECTOR_STRUCT)
-    return (df.select(*keep, s.alias("_s"))
+    return (df.select(*keep, vector_struct(vector).alias("_s"))
               .select(*keep, F.explode(F.arrays_zip("_s.v.indices", "_s.v.values")).alias("_e"))
               .select(*keep, F.col("_e.indices").alias("index"), F.col("_e.values").alias("value")))
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tonality.operators import features as FE
 from tonality.operators import models as MO
 from tonality.operators.lineage import pack, spread
+from tonality.operators.trees import grow_tree, tree_scores
 from tonality.plans.features import model_rows
 from tonality.sources import tables
 
@@ -50,6 +51,17 @@ def train_decision_tree(spark: SparkSession, root: str) -> DataFrame:
     return s.select("review_id", "label", "raw_negative", "raw_positive", "prediction")
 
 
+def train_tree_on_all_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Decision tree (depth 10) grown on every training row, scored on validation: leaf class counts and prediction."""
+    rows = model_rows(spark, root, frozen=True)
+    train = rows.where(F.col("split") == "train")
+    fm = FE.fit_features(train)
+    nodes = grow_tree(spread(fm.transform(train).select("features", "label")))
+    valid = FE.distinct_rows(rows.where(F.col("split") == "validation"))
+    scored = tree_scores(nodes, fm.transform(valid).select("review_id", "features", "label"))
+    return scored.select("review_id", "label", "raw_negative", "raw_positive", "prediction")
+
+
 def train_random_forest(spark: SparkSession, root: str) -> DataFrame:
     """Random forest (50 trees, depth 5) scored on validation: summed class shares and prediction."""
     s = _fit_and_score(spark, root, MO.random_forest(), tree=True)
