@@ -35,6 +35,16 @@ def all_present(*cols) -> Column:
     return cond
 
 
+def utc_date(ts) -> Column:
+    """The UTC calendar day of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
+
+
+def month_start_utc(ts) -> Column:
+    """First instant of the UTC calendar month of a timestamp, whatever the session time zone."""
+    return F.timestamp_micros(F.unix_date(F.trunc(utc_date(ts), "month")).cast("bigint") * F.lit(86_400_000_000))
+
+
 def let(value: Column, body) -> Column:
     """Evaluate ``value`` once per row and pass it to ``body`` as a lambda variable.
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonality.functions import text as T
-from tonality.functions.columns import NEGATIVE_CODE, POSITIVE_CODE, binary_label, class_name
+from tonality.functions.columns import NEGATIVE_CODE, POSITIVE_CODE, binary_label, class_name, month_start_utc
 from tonality.operators import phrases as P
 from tonality.operators import words as W
 from tonality.operators.lineage import freeze, spread
@@ -49,12 +49,6 @@ def sentiment_distribution(spark: SparkSession, root: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n_reviews")))
 
 
-def month_start_utc(ts) -> F.Column:
-    """First instant of the UTC calendar month of a timestamp, whatever the session time zone."""
-    day = F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
-    return F.timestamp_micros(F.unix_date(F.trunc(day, "month")).cast("bigint") * F.lit(86_400_000_000))
-
-
 def sentiment_counts_by_month(spark: SparkSession, root: str) -> DataFrame:
     """Complete reviews per posting month (UTC) and class name."""
     r = _complete(spark, root)
