@@ -53,6 +53,13 @@ def test_groups_larger_than_a_block_stay_whole(spark, monkeypatch):
     assert {r["component_id"] for r in found} == {0} and sum(r["kept"] for r in found) == 1
 
 
+def test_phrases_in_common_by_chance_form_no_groups(spark):
+    words = prose(70, 1_000).split()
+    texts = [" ".join(f"{w}{k}" for k, w in enumerate(words[i : i + 12], i)) for i in range(0, 900, 6)]
+    signed = near_duplicates._signed(frame(spark, texts), 3)
+    assert near_duplicates._groups(signed, 85).count() == 0
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(60)] + [(100, i) for i in range(101, 130)] + [(200, 200), (301, 300), (300, 301)]
     found = {r["node"]: r["component"] for r in components.connected_components(spark.createDataFrame(links, "a long, b long")).collect()}

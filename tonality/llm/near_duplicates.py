@@ -1,12 +1,15 @@
 """Near-duplicate documents by an inverted join of MinHash coordinates.
 
 Documents with equal sets of shingles are one class. Each class has a signature
-of 64 coordinates, and is posted under its coordinate-value pairs. Two similar
-classes agree in at least `MIN_MATCHES` coordinates, so they must share one of
-the `64 - MIN_MATCHES + 1` rarest of either: only those are posted, and pairs
-that no other class has are skipped. Classes that postings connect are compared
-in blocks: matching coordinates are counted, and pairs with enough of them are
-confirmed on their full sets.
+of 64 coordinates, and is posted under the values of its 32 bands of two. Two
+similar classes agree in at least `MIN_MATCHES` coordinates, thus in `MIN_BANDS`
+whole bands, so they must share one of the `32 - MIN_BANDS + 1` rarest of either:
+only those are posted, and bands that no other class has are skipped. Under each
+posting, the sizes of the sets and a byte of every coordinate tell which classes
+can be similar at all, so that texts with a phrase in common by chance do not grow
+into one large group.
+Classes that remain connected are compared in blocks: matching coordinates are
+counted, and pairs with enough of them are confirmed on their full sets.
 """
 
 from __future__ import annotations
@@ -25,8 +28,13 @@ from tonality.operators.lineage import freeze
 COORDINATES = 64
 #: Two sets with similarity 0.8 agree in 51 coordinates on average, with a deviation of 3.2.
 MIN_MATCHES = 35
+#: Each coordinate that differs spoils one band at most.
+BANDS = COORDINATES // 2
+MIN_BANDS = MIN_MATCHES - BANDS
 #: Classes in a block, and shingles looked at together when blocks are compared.
 BLOCK, COLUMNS = 250, 8192
+#: Classes under one posting that are looked at together.
+POSTED = 2000
 
 _FACTORS = mix(np.arange(1, COORDINATES + 1)) | np.uint64(1)
 _PLACES = np.arange(COORDINATES, dtype=np.uint64)
@@ -62,7 +70,7 @@ def signature(shingles: np.ndarray) -> np.ndarray:
 
 
 def _signed(docs: DataFrame, words: int) -> DataFrame:
-    """doc_id, n_shingles, two digests of the set, and the signature."""
+    """doc_id, n_shingles, two digests of the set, the signature, and a byte of each of its coordinates."""
 
     @task
     def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -70,22 +78,57 @@ def _signed(docs: DataFrame, words: int) -> DataFrame:
             sets = shingle_sets(batch.column("text").to_pylist(), words)
             digests = np.array([(s.sum(), np.bitwise_xor.reduce(mix(s + np.uint64(1)))) for s in sets], np.uint64).view(np.int64)
             found = [pa.array([len(s) for s in sets], pa.int64()), pa.array(digests[:, 0]), pa.array(digests[:, 1])]
-            signatures = pa.array([signature(s) if len(s) else None for s in sets], pa.list_(pa.int64()))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *found, signatures], names=["doc_id", "n_shingles", "d1", "d2", "signature"])
-
-    return docs.mapInArrow(sign, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_shingles long, d1 long, d2 long, signature array<long>")
+            signatures = [signature(s) if len(s) else None for s in sets]
+            found.append(pa.array(signatures, pa.list_(pa.int64())))
+            found.append(pa.array([None if s is None else (s >> 8).astype(np.uint8).tobytes() for s in signatures], pa.binary()))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *found], names=["doc_id", "n_shingles", "d1", "d2", "signature", "sketch"])
+
+    return docs.mapInArrow(sign, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_shingles long, d1 long, d2 long, signature array<long>, sketch binary")
+
+
+def _connect(ids: list, sketches: np.ndarray, sizes: np.ndarray, percent: int) -> Iterator[tuple]:
+    """Pairs of ids that connect all sets with `MIN_MATCHES` equal bytes and sizes that allow the similarity, directly or through others."""
+    group = np.arange(len(ids))
+    for i, sketch in enumerate(sketches):
+        alike = (100 * sizes >= percent * sizes[i]) & (100 * sizes[i] >= percent * sizes)
+        found = np.unique(group[alike & ((sketches == sketch).sum(axis=1) >= MIN_MATCHES)])
+        if len(found) > 1:
+            yield from ((ids[found[0]], ids[k]) for k in found[1:])
+            group[np.isin(group, found)] = found[0]
+        if not group.any():
+            return
+
+
+def _groups(classes: DataFrame, percent: int) -> DataFrame:
+    """node, component: classes that can be similar, directly or through others."""
+    key = classes.schema["doc_id"].dataType.simpleString()
+    band = F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda i: F.xxhash64(F.get("signature", 2 * i), F.get("signature", 2 * i + 1)))
+    bands = classes.select("doc_id", F.explode(band).alias("band"))
+    shared = sized(bands.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1"))
+    by_class = bands.join(shared, "band").groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("n", "band"))).alias("bands"))
+    # Unshared bands are the rarest: they take their places among the posted ones without being posted.
+    posted = F.greatest(F.size("bands") - (MIN_BANDS - 1), F.lit(0))
+    postings = by_class.join(classes.select("doc_id", "sketch", "n_shingles"), "doc_id").select("doc_id", "sketch", "n_shingles", F.explode(F.slice("bands", F.lit(1), posted)).alias("p"))
+    blocks = F.ceil(F.col("p.n") / POSTED).cast("int")
+    own = F.pmod(F.xxhash64("doc_id"), blocks).cast("int")
+    together = (
+        postings.select("p.band", F.struct("doc_id", "sketch", "n_shingles").alias("member"), own.alias("own"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
+        .groupBy("band", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
+        .agg(F.collect_list("member").alias("members"))
+        .where(F.size("members") > 1)
+    )
 
+    @task
+    def connect(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            cuts = np.cumsum([0, *batch.column("members").value_lengths().to_pylist()]).tolist()
+            columns = batch.column("members").flatten().flatten()
+            kind, (ids, sketches, sizes) = columns[0].type, (c.to_pylist() for c in columns)
+            sketches, sizes = np.frombuffer(b"".join(sketches), np.uint8).reshape(-1, COORDINATES), np.array(sizes, np.int64)
+            pairs = [pair for a, b in zip(cuts, cuts[1:]) for pair in _connect(ids[a:b], sketches[a:b], sizes[a:b], percent)]
+            yield pa.RecordBatch.from_arrays([pa.array([p[k] for p in pairs], kind) for k in (0, 1)], names=["a", "b"])
 
-def _groups(classes: DataFrame) -> DataFrame:
-    """node, component: classes that shared postings connect, directly or through others."""
-    pairs = classes.select("doc_id", F.explode("signature").alias("pair"))
-    shared = sized(pairs.groupBy("pair").agg(F.count(F.lit(1)).alias("n")).where("n > 1"))
-    by_class = pairs.join(shared, "pair").groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("n", "pair"))).alias("pairs"))
-    # Unshared pairs are the rarest: they take their places among the posted ones without being posted.
-    posted = F.greatest(F.size("pairs") - (MIN_MATCHES - 1), F.lit(0))
-    postings = freeze(by_class.select("doc_id", F.explode(F.slice("pairs", F.lit(1), posted)).alias("p")).select("doc_id", "p.pair"))
-    first = postings.groupBy("pair").agg(F.min("doc_id").alias("b"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    return connected_components(postings.join(first, "pair").select(F.col("doc_id").alias("a"), "b"))
+    return connected_components(together.select("members").mapInArrow(connect, f"a {key}, b {key}"))
 
 
 def _overlaps(a: list[np.ndarray], b: list[np.ndarray]) -> np.ndarray:
@@ -175,9 +218,9 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
     rows = text_rows(docs, id_col, text_col)
     signed = freeze(_signed(rows, words))
     classes = freeze(
-        signed.where("n_shingles > 0 and doc_id is not null").groupBy("d1", "d2", "n_shingles").agg(F.min("doc_id").alias("doc_id"), F.first("signature").alias("signature"))
+        signed.where("n_shingles > 0 and doc_id is not null").groupBy("d1", "d2", "n_shingles").agg(F.min("doc_id").alias("doc_id"), F.first("signature").alias("signature"), F.first("sketch").alias("sketch"))
     )
-    groups = freeze(_groups(classes))
+    groups = freeze(_groups(classes, percent))
     linked = connected_components(_links(classes, groups, rows, words, percent))
     by_class = classes.join(linked, classes["doc_id"] == linked["node"], "left").select("d1", "d2", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
     found = signed.select("doc_id", "n_shingles", "d1", "d2").join(by_class, ["d1", "d2", "n_shingles"], "left")
