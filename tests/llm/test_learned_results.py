@@ -57,6 +57,11 @@ def test_licenses_are_stated_or_inherited(spark):
     }
 
 
+def test_a_notice_in_a_very_long_paragraph_is_found(spark):
+    files = spark.createDataFrame([("a", "Released under the MIT License\n" + prose(5, 60_000)), ("b", prose(6, 60_000) + " license")], "path string, text string")
+    assert [(r["path"], r["license"]) for r in licenses.stated_licenses(files).collect()] == [("a", "MIT")]
+
+
 #: How licences begin as published, and headers as they stand in files.
 PUBLISHED = {
     "GPL-1.0": "                    GNU GENERAL PUBLIC LICENSE\n                     Version 1, February 1989\n\n Copyright (C) 1989 Free Software Foundation, Inc.\n",

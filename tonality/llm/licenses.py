@@ -4,11 +4,16 @@ from __future__ import annotations
 
 import math
 import re
-from collections import Counter
+from collections import Counter, defaultdict
+from collections.abc import Callable, Iterable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tonality.llm.batches import task
+from tonality.operators.lineage import freeze
+
 #: Titles and standard headers of licences, by SPDX identifier: a passage on each line.
 TEMPLATES = {
     "AGPL-3.0": (
@@ -142,6 +147,26 @@ def _folder(path: Column) -> Column:
     return F.regexp_replace(path, r"/?[^/]*$", "")
 
 
+def _likeness(templates: dict[str, str]) -> Callable[[str], tuple[float, str] | None]:
+    """A function that gives the negative similarity and the name of the template most like a passage's terms, if any is like it."""
+    weights, idf, rare = defaultdict(list), {}, math.log(1 + len(templates))
+    for template, term, weight, term_idf, version in template_weights(templates):
+        weights[term].append((template, term_idf * weight, version))
+        idf[term] = term_idf
+
+    def best(terms: str) -> tuple[float, str] | None:
+        counts, common = Counter(terms.split()), defaultdict(float)
+        for term, n in counts.items():
+            for template, weight, version in weights.get(term, ()):
+                if version is None or version in counts:
+                    common[template] += n * weight
+        size = math.sqrt(sum((n * idf.get(term, rare)) ** 2 for term, n in counts.items()))
+        found = ((-round(value / size, 9), template.split("\n")[0]) for template, value in common.items())
+        return min((f for f in found if -f[0] >= MIN_SIMILARITY), default=None)
+
+    return best
+
+
 def stated_licenses(files: DataFrame, path_col: str = "path", text_col: str = "text", templates: dict[str, str] = TEMPLATES) -> DataFrame:
     """path, license, similarity for files that state a licence, anywhere in the text.
 
@@ -150,28 +175,39 @@ def stated_licenses(files: DataFrame, path_col: str = "path", text_col: str = "t
     a likeness counts, as a licence's text names others further on; within it
     the most similar template, of equals the first by name.
     """
-    spark = files.sparkSession
-    weights = F.broadcast(spark.createDataFrame(template_weights(templates), "template string, term string, weight double, idf double, version string"))
+    def terms(passage: Column) -> Column:
+        return F.array_join(F.regexp_extract_all(F.regexp_replace(F.lower(passage), r"(\d)\.0\b", "$1"), F.lit(f"({_TERM})"), F.lit(1)), " ")
+
+    def notices(paragraph: Column, place: Column) -> Column:
+        found = F.filter(F.concat(F.array(paragraph), F.split(paragraph, "\n")), lambda p: p.rlike(_NOTICE))
+        return F.transform(found, lambda p: F.struct(place.alias("place"), terms(p).alias("terms")))
+
     text = files.select(files[path_col].alias("path"), files[text_col].alias("text")).where("path is not null").where(F.col("text").rlike(_NOTICE))
-    tagged = text.select("path", F.regexp_extract("text", _TAG, 1).alias("license")).where("license != ''").groupBy("path").agg(F.min("license").alias("license"))
-    paragraphs = text.select("path", F.posexplode(F.split("text", _PARAGRAPHS)).alias("place", "passage")).where(F.col("passage").rlike(_NOTICE))
-    passages = paragraphs.select("path", "place", F.explode(F.concat(F.array("passage"), F.split("passage", "\n"))).alias("passage")).where(F.col("passage").rlike(_NOTICE))
-    terms = F.regexp_extract_all(F.regexp_replace(F.lower("passage"), r"(\d)\.0\b", "$1"), F.lit(f"({_TERM})"), F.lit(1))
-    # A passage is told by its terms; equal ones in a paragraph are one.
-    rare, key = math.log(1 + len(templates)), ["path", "place", "terms"]
-    counted = passages.select("path", "place", terms.alias("terms")).distinct().select(*key, F.explode("terms").alias("term")).groupBy(*key, "term").agg(F.count(F.lit(1)).alias("n"))
-    known = F.broadcast(weights.select("term", "idf").distinct())
-    sizes = counted.join(known, "term", "left").groupBy(*key).agg(F.sqrt(F.sum(F.pow(F.col("n") * F.coalesce("idf", F.lit(rare)), 2))).alias("size"))
-    common = counted.join(weights, "term").where("version is null or array_contains(terms, version)").groupBy(*key, "template").agg(F.sum(F.col("n") * F.col("idf") * F.col("weight")).alias("common"))
-    found = common.join(sizes, key).select("path", "place", F.substring_index("template", "\n", 1).alias("license"), F.round(F.col("common") / F.col("size"), 9).alias("similarity"))
-    best = found.where(F.col("similarity") >= MIN_SIMILARITY).groupBy("path").agg(F.min(F.struct("place", (-F.col("similarity")).alias("order"), "license")).alias("best"))
-    name = F.col("license")
-    for plain, (clause, other) in CLAUSES.items():
-        name = F.when((F.col("license") == plain) & F.col("clauses")[plain], other).otherwise(name)
-    clauses = F.create_map(*(x for plain, (clause, _) in CLAUSES.items() for x in (F.lit(plain), F.col("text").rlike(clause))))
-    by_text = best.select("path", "best.license", (-F.col("best.order")).alias("similarity")).join(text.groupBy("path").agg(F.max_by(clauses, F.length("text")).alias("clauses")), "path")
-    by_text = by_text.select("path", name.alias("license"), "similarity")
-    return by_text.join(tagged, "path", "left_anti").unionByName(tagged.withColumn("similarity", F.lit(1.0)))
+    clauses = F.array(*(F.col("text").rlike(clause) for clause, _ in CLAUSES.values()))
+    tag = F.nullif(F.regexp_extract("text", _TAG, 1), F.lit(""))
+    rows = text.select("path", tag.alias("tag"), clauses.alias("clauses"), F.length("text").alias("size"), F.flatten(F.transform(F.split("text", _PARAGRAPHS), notices)).alias("notices"))
+
+    @task
+    def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        likeness = _likeness(templates)
+        for batch in batches:
+            best = []
+            for notices in batch.column("notices"):
+                found = [(n["place"], *like) for n in notices.as_py() if (like := likeness(n["terms"]))]
+                best.append(dict(zip(("place", "order", "license"), min(found))) if found else None)
+            kind = pa.struct([("place", pa.int32()), ("order", pa.float64()), ("license", pa.string())])
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("path", "tag", "clauses", "size")), pa.array(best, kind)], names=["path", "tag", "clauses", "size", "best"])
+
+    by_path = (
+        rows.mapInArrow(compare, f"path {rows.schema['path'].dataType.simpleString()}, tag string, clauses array<boolean>, size int, best struct<place: int, order: double, license: string>")
+        .groupBy("path")
+        .agg(F.min("tag").alias("tag"), F.min("best").alias("best"), F.max_by("clauses", "size").alias("clauses"))
+        .where("tag is not null or best is not null")
+    )
+    name = F.col("best.license")
+    for i, (plain, (_, other)) in enumerate(CLAUSES.items()):
+        name = F.when((F.col("best.license") == plain) & F.col("clauses")[i], other).otherwise(name)
+    return by_path.select("path", F.coalesce("tag", name).alias("license"), F.when(F.col("tag").isNotNull(), 1.0).otherwise(-F.col("best.order")).alias("similarity"))
 
 
 def file_licenses(files: DataFrame, path_col: str = "path", text_col: str = "text", templates: dict[str, str] = TEMPLATES) -> DataFrame:
@@ -183,7 +219,7 @@ def file_licenses(files: DataFrame, path_col: str = "path", text_col: str = "tex
     a null path has no licence. Of several licence files in a folder, the first
     path by name counts.
     """
-    stated = stated_licenses(files, path_col, text_col, templates)
+    stated = freeze(stated_licenses(files, path_col, text_col, templates))
     is_license = F.regexp_extract("path", "([^/]*)$", 1).rlike(LICENSE_FILE)
     by_folder = stated.where(is_license).groupBy(_folder(F.col("path")).alias("inherited_from")).agg(F.min_by("license", "path").alias("folder_license"))
     rows = files.select(files[path_col].alias("path")).join(stated, "path", "left")
