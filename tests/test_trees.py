@@ -7,7 +7,7 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from tonality.operators import models as MO
-from tonality.operators.trees import grow_tree, tree_scores
+from tonality.operators.trees import RandomForest, grow_tree, tree_scores
 from tonality.plans import models
 
 
@@ -60,3 +60,18 @@ def test_tree_on_all_reviews_scores_like_spark_ml(spark, small):
     ours = {r["review_id"]: r["prediction"] for r in models.train_tree_on_all_rows(spark, small).collect()}
     assert ours.keys() == theirs.keys()
     assert sum(ours[i] == theirs[i] for i in ours) >= 0.97 * len(ours)
+
+
+def test_forest_learns_from_samples_of_all_rows(spark):
+    rows = sparse_rows(spark, 900)
+    model = RandomForest(n_trees=30, max_depth=4).fit(rows)
+    assert len({t[1]["positive"] for t in model.trees}) > 5
+    assert all(700 < t[1]["negative"] + t[1]["positive"] < 1100 for t in model.trees)
+    scored = MO.scores(model, rows, keep=["review_id"]).collect()
+    assert all(abs(r.raw_negative + r.raw_positive - 30) < 1e-9 and (r.prediction == 1) == (r.raw_positive > r.raw_negative) for r in scored)
+    theirs = MO.random_forest(num_trees=30, max_depth=4).fit(rows).transform(rows).where("prediction = label").count()
+    assert abs(sum(r.prediction == r.label for r in scored) - theirs) < 60
+
+
+def test_compared_trees_take_any_number_of_rows():
+    assert not any(isinstance(e, MO.TREES) for e in MO.default_estimators().values())
