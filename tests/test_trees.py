@@ -75,3 +75,8 @@ def test_forest_learns_from_samples_of_all_rows(spark):
 
 def test_compared_trees_take_any_number_of_rows():
     assert not any(isinstance(e, MO.TREES) for e in MO.default_estimators().values())
+
+
+def test_tree_jobs_leave_no_row_out(spark, small, monkeypatch):
+    monkeypatch.setattr(MO, "tree_rows", lambda rows: rows.limit(0))
+    assert models.train_decision_tree(spark, small).where("raw_negative + raw_positive > 0").count() > 0

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tonality.operators import features as FE
 from tonality.operators import models as MO
 from tonality.operators.lineage import pack, spread
-from tonality.operators.trees import grow_tree, tree_scores
+from tonality.operators.trees import DecisionTree, RandomForest, grow_tree, tree_scores
 from tonality.plans.features import model_rows
 from tonality.sources import tables
 
@@ -22,13 +22,11 @@ from tonality.sources import tables
 ROWS_PER_ITERATIVE_PARTITION = 50_000
 
 
-def _fit_and_score(spark: SparkSession, root: str, estimator, iterative: bool = False, tree: bool = False) -> DataFrame:
+def _fit_and_score(spark: SparkSession, root: str, estimator, iterative: bool = False) -> DataFrame:
     rows = model_rows(spark, root, frozen=True)
     train = rows.where(F.col("split") == "train")
     fm = FE.fit_features(train)
     feats = fm.transform(train).select("review_id", "features", "label")
-    if tree:
-        feats = MO.tree_rows(feats)
     feats = pack(feats, ROWS_PER_ITERATIVE_PARTITION) if iterative else spread(feats)
     train_f = feats.persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -47,7 +45,7 @@ def train_linear_svm(spark: SparkSession, root: str) -> DataFrame:
 
 def train_decision_tree(spark: SparkSession, root: str) -> DataFrame:
     """Decision tree (depth 10) scored on validation: leaf class counts and prediction."""
-    s = _fit_and_score(spark, root, MO.decision_tree(), tree=True)
+    s = _fit_and_score(spark, root, DecisionTree())
     return s.select("review_id", "label", "raw_negative", "raw_positive", "prediction")
 
 
@@ -64,7 +62,7 @@ def train_tree_on_all_rows(spark: SparkSession, root: str) -> DataFrame:
 
 def train_random_forest(spark: SparkSession, root: str) -> DataFrame:
     """Random forest (50 trees, depth 5) scored on validation: summed class shares and prediction."""
-    s = _fit_and_score(spark, root, MO.random_forest(), tree=True)
+    s = _fit_and_score(spark, root, RandomForest())
     return s.select("review_id", "label", "raw_negative", "raw_positive", "prediction")
 
 
