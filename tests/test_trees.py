@@ -7,7 +7,7 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from tonality.operators import models as MO
-from tonality.operators.trees import RandomForest, grow_tree, tree_scores
+from tonality.operators.trees import DecisionTree, RandomForest, grow_tree, tree_scores
 from tonality.plans import models
 
 
@@ -77,6 +77,15 @@ def test_compared_trees_take_any_number_of_rows():
     assert not any(isinstance(e, MO.TREES) for e in MO.default_estimators().values())
 
 
+def test_joined_leaves_count_rows_like_spark_ml(spark):
+    rows = sparse_rows(spark, 700)
+    found = [
+        {r.review_id: (r.raw_negative, r.raw_positive) for r in MO.scores(e.fit(rows), rows, keep=["review_id"]).collect()}
+        for e in (MO.decision_tree(max_depth=5), DecisionTree(max_depth=5))
+    ]
+    assert found[0] == found[1]
+
+
 def test_tree_jobs_leave_no_row_out(spark, small, monkeypatch):
     monkeypatch.setattr(MO, "tree_rows", lambda rows: rows.limit(0))
     assert models.train_decision_tree(spark, small).where("raw_negative + raw_positive > 0").count() > 0
