@@ -53,6 +53,18 @@ def test_groups_larger_than_a_block_stay_whole(spark, monkeypatch):
     assert {r["component_id"] for r in found} == {0} and sum(r["kept"] for r in found) == 1
 
 
+def test_links_of_a_large_group_grow_with_its_members(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK", 5)
+    n = 60
+    docs = frame(spark, [edited(prose(1, 200), 2, s) for s in range(n)])
+    signed = near_duplicates._signed(docs, 3)
+    found = near_duplicates._links(signed, near_duplicates._groups(signed, 80), docs, 3, 80)
+    nodes = components.connected_components(found).collect()
+    assert len(nodes) == n and {r["component"] for r in nodes} == {0}
+    blocks = n // 5
+    assert found.count() < n + blocks * blocks
+
+
 def test_phrases_in_common_by_chance_form_no_groups(spark):
     words = prose(70, 1_000).split()
     texts = [" ".join(f"{w}{k}" for k, w in enumerate(words[i : i + 12], i)) for i in range(0, 900, 6)]

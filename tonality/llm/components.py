@@ -25,8 +25,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         around = both(edges)
         least = around.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("least"))
         larger = around.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
-        down = edges.join(least, "a").select("a", F.col("least").alias("b"))
-        large = larger.union(down).where("a != b").distinct()
+        large = larger.union(least).where("a != b").distinct()
         # Now each node only points down; its other targets follow to the smallest.
         lowest = large.groupBy("a").agg(F.min("b").alias("least"))
         small = large.join(lowest, "a").select(F.col("b").alias("a"), F.col("least").alias("b")).where("a != b").union(lowest.select("a", "least"))

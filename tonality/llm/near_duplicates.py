@@ -9,7 +9,9 @@ posting, the sizes of the sets and a byte of every coordinate tell which classes
 can be similar at all, so that texts with a phrase in common by chance do not grow
 into one large group.
 Classes that remain connected are compared in blocks: matching coordinates are
-counted, and pairs with enough of them are confirmed on their full sets.
+counted, and pairs with enough of them are confirmed on their full sets. Each block
+is compared with itself first, so that two blocks only report links between what is
+not connected within either: a large group has few links more than members.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tonality.llm.batches import mix, run_hashes, runs, sized, steps, task, text_rows
@@ -114,7 +116,7 @@ def _groups(classes: DataFrame, percent: int) -> DataFrame:
     together = (
         postings.select("p.band", F.struct("doc_id", "sketch", "n_shingles").alias("member"), own.alias("own"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
         .groupBy("band", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
-        .agg(F.collect_list("member").alias("members"))
+        .agg(F.sort_array(F.collect_list("member")).alias("members"))  # smallest key first: a class is tied to the same one under many postings
         .where(F.size("members") > 1)
     )
 
@@ -150,28 +152,21 @@ def _overlaps(a: list[np.ndarray], b: list[np.ndarray]) -> np.ndarray:
 
 
 def _links(classes: DataFrame, groups: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """a, b: links that connect all similar classes; those that others already connect within a block are left out."""
+    """a, b: links that connect all similar classes; those that others already connect within a block, or between two, are left out."""
     sizes = groups.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
     members = sized(groups.join(sized(sizes), "component").select(F.col("node").alias("doc_id"), "component", "blocks"))
-    texts = docs.join(members, "doc_id").select("doc_id", "text", "component", "blocks")
+    key = docs.schema["doc_id"].dataType.simpleString()
+    own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
+    kept = ["component", "blocks", "own", "root"]
 
     @task
     def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in steps(batches):
             sets = shingle_sets(batch.column("text").to_pylist(), words)
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("doc_id", "component", "blocks")), pa.array([s.tobytes() for s in sets], pa.binary())], names=["doc_id", "component", "blocks", "shingles"])
-
-    key = docs.schema["doc_id"].dataType.simpleString()
-    own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
-    compared = (
-        texts.mapInArrow(measure, f"doc_id {key}, component {key}, blocks int, shingles binary")
-        .withColumn("own", own)
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select("doc_id", "component", "shingles", "own", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
-    )
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), pa.array([s.tobytes() for s in sets], pa.binary())], names=[*kept, "shingles"])
 
     def compare(rows: pa.Table) -> pa.Table:
-        ids, own = rows.column("doc_id").to_pylist(), rows.column("own").to_numpy()
+        own = rows.column("own").to_numpy()
         sets = [np.frombuffer(s, np.uint64) for s in rows.column("shingles").to_pylist()]
         signatures = np.array([signature(s) for s in sets])
         sides = [np.flatnonzero(own == own.min()), np.flatnonzero(own == own.max())]
@@ -180,7 +175,9 @@ def _links(classes: DataFrame, groups: DataFrame, docs: DataFrame, words: int, p
             matches += signatures[sides[0], c][:, None] == signatures[sides[1], c]
         enough = matches >= MIN_MATCHES
         sides = [side[enough.any(axis=1 - k)] for k, side in enumerate(sides)]
-        a, b, parent = [], [], list(range(len(ids)))
+        first: dict = {}
+        roots = rows.column("root").to_pylist()
+        parent = [first.setdefault(r, k) for k, r in enumerate(roots)]
 
         def root(x: int) -> int:
             while parent[x] != x:
@@ -192,15 +189,25 @@ def _links(classes: DataFrame, groups: DataFrame, docs: DataFrame, words: int, p
             both = _overlaps([sets[i] for i in sides[0]], [sets[i] for i in sides[1]]).astype(np.int64)
             similar = 100 * both >= percent * (size[sides[0]][:, None] + size[sides[1]] - both)
             for i, j in zip(*np.nonzero(similar)):
-                x, y = root(sides[0][i]), root(sides[1][j])
-                if x != y:
-                    parent[x] = y
-                    a.append(ids[sides[0][i]])
-                    b.append(ids[sides[1][j]])
-        kind = rows.schema.field("doc_id").type
-        return pa.table({"a": pa.array(a, kind), "b": pa.array(b, kind)})
-
-    return compared.groupBy("component", "i", "j").applyInArrow(compare, f"a {key}, b {key}")
+                parent[root(sides[0][i])] = root(sides[1][j])
+        found = [(r, roots[root(k)]) for r, k in first.items() if root(k) != k]
+        kind = rows.schema.field("root").type
+        return pa.table({name: pa.array([pair[k] for pair in found], kind) for k, name in enumerate("ab")})
+
+    def linked(rows: DataFrame, other: Column) -> DataFrame:
+        """Every root in a pair of blocks, as a, that is similar to others, with the one root b for all of them."""
+        texts = docs.join(rows, "doc_id").select("text", *kept)
+        sets = texts.mapInArrow(measure, f"component {key}, blocks int, own int, root {key}, shingles binary").withColumn("other", other)
+        pairs = sets.select("component", "shingles", "own", "root", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
+        return pairs.groupBy("component", "i", "j").applyInArrow(compare, f"a {key}, b {key}")
+
+    within = freeze(linked(members.withColumn("own", own).withColumn("root", F.col("doc_id")), F.col("own")))
+    large = members.where("blocks > 1")
+    if large.isEmpty():
+        return within
+    roots = large.join(within.select(F.col("a").alias("doc_id"), F.col("b").alias("root")), "doc_id", "left")
+    others = F.explode(F.array_remove(F.sequence(F.lit(0), F.col("blocks") - 1), F.col("own")))
+    return within.union(linked(sized(roots.withColumn("own", own).withColumn("root", F.coalesce("root", "doc_id"))), others))
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
