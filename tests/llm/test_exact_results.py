@@ -4,6 +4,8 @@ import itertools
 import os
 import random
 import re
+import tracemalloc
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -193,3 +195,14 @@ def test_probabilities_after_a_context_sum_to_one(spark):
         grams = spark.createDataFrame([(context + c,) for c in letters], "gram string")
         total = sum(r["p"] for r in perplexity.probabilities(grams, model).collect())
         assert 0.98 < total <= 1 + 1e-9  # the rest is for characters never seen
+
+
+def test_counting_ngrams_takes_little_memory():
+    texts = [prose(i, 200) for i in range(1500)]
+    expected = Counter(padded[i : i + 4] for t in texts for padded in ("\n\n\n" + t,) for i in range(len(t)))
+    tracemalloc.start()
+    grams, n = perplexity._distinct(texts, 4)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert dict(zip(grams, n.tolist())) == expected and len(grams) == len(expected)
+    assert peak < 30 * sum(map(len, texts))

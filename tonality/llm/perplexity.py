@@ -22,8 +22,10 @@ from tonality.operators.lineage import freeze
 
 #: Characters in the longest n-grams.
 ORDER = 4
-#: Bytes of text in a block, and in what is hashed at a time.
+#: Bytes of text in a block, and in what is counted together.
 BLOCK_BYTES, PART_BYTES = 16 << 20, 2 << 20
+#: Characters that are hashed at a time; each takes some 70 bytes of memory meanwhile.
+HASHED_CHARS = 1 << 18
 #: A language's limit is so many times this quantile of its trusted texts' perplexities.
 SLACK, QUANTILE = 2.0, 0.99
 #: Characters before a text's first one.
@@ -59,9 +61,18 @@ def _ngrams(texts: list[str], order: int) -> tuple[str, np.ndarray, np.ndarray]:
 
 
 def _distinct(texts: list[str], order: int) -> tuple[list[str], np.ndarray]:
-    joined, begin, hashes = _ngrams(texts, order)
-    _, first, n = np.unique(hashes, return_index=True, return_counts=True)
-    return [joined[i : i + order] for i in begin[first].tolist()], n
+    """The distinct n-grams of the texts, and how often each occurs."""
+    part = np.cumsum(np.fromiter(map(len, texts), np.int64, len(texts))) // HASHED_CHARS
+    cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(texts)]
+    grams, found, counts = [], [], []
+    for a, b in zip(cuts, cuts[1:]):
+        joined, begin, hashes = _ngrams(texts[a:b], order)
+        hashes, first, n = np.unique(hashes, return_index=True, return_counts=True)
+        grams += [joined[i : i + order] for i in begin[first].tolist()]
+        found.append(hashes)
+        counts.append(n)
+    _, first, which = np.unique(np.concatenate(found), return_index=True, return_inverse=True)
+    return [grams[i] for i in first.tolist()], np.bincount(which, weights=np.concatenate(counts)).astype(np.int64)
 
 
 def _discounts(counts: DataFrame) -> tuple[float, float, float]:
@@ -123,16 +134,16 @@ def score_perplexity(docs: DataFrame, model: NgramModel, id_col: str = "doc_id",
                 out.write_batch(batch)
             yield pa.RecordBatch.from_pydict({"block": [(TaskContext.get().partitionId() << 32) + i], "content": [sink.getvalue().to_pybytes()]})
 
-    def parts(content: bytes) -> Iterator[pa.RecordBatch]:
+    def parts(content: bytes, limit: int) -> Iterator[pa.RecordBatch]:
         with pa.ipc.open_stream(content) as rows:
-            yield from steps(rows, PART_BYTES)
+            yield from steps(rows, limit)
 
     @task
     def needed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block, content in zip(batch.column("block").to_pylist(), batch.column("content")):
                 grams: set[str] = set()
-                for part in parts(content.as_py()):
+                for part in parts(content.as_py(), PART_BYTES):
                     grams.update(_distinct(part.column("text").to_pylist(), order)[0])
                 yield pa.RecordBatch.from_arrays([pa.array([block] * len(grams), pa.int64()), pa.array(list(grams), pa.string())], names=["block", "gram"])
 
@@ -145,7 +156,7 @@ def score_perplexity(docs: DataFrame, model: NgramModel, id_col: str = "doc_id",
         hashes, logs = hashes[by_hash], np.log(known.column("p").to_numpy())[by_hash]
         out = []
         for content in blocks.column("content"):
-            for part in parts(content.as_py()):
+            for part in parts(content.as_py(), HASHED_CHARS):
                 texts = part.column("text").to_pylist()
                 n = np.fromiter(map(len, texts), np.int64, len(texts))
                 each = logs[np.searchsorted(hashes, _ngrams(texts, order)[2])] if n.any() else np.zeros(0)
